@@ -11,9 +11,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _folded_key(keys: pd.Series) -> pd.Series:
     def fold(k):
         if k is None:
