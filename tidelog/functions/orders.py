@@ -41,6 +41,29 @@ def parse_payload(value: Column | str) -> Column:
     return F.when(whole_object, parsed)
 
 
+def valid_orders(value: Column | str) -> Column:
+    """A zero- or one-element array holding the typed order fields of
+    ``value`` when it is a valid order payload.
+
+    Use it with ``inline``: the payload is parsed once per row inside the
+    generator, whereas a filter on a parsed column would be rewritten to
+    parse again for every check.
+    """
+    parsed = F.array(parse_payload(value).alias("v"))
+    kept = F.filter(parsed, lambda v: is_valid_order(v))
+    return F.transform(
+        kept, lambda v: F.struct(*[order_field(v, name).alias(name) for name, _, _ in ORDER_FIELDS])
+    )
+
+
+def order_ids(value: Column | str) -> Column:
+    """A zero- or one-element array with the integer ``order_id`` of a JSON
+    object payload (see :func:`valid_orders` for why it is an array)."""
+    parsed = F.array(parse_payload(value).alias("v"))
+    kept = F.filter(parsed, lambda v: has_integer_order_id(v))
+    return F.transform(kept, lambda v: order_field(v, "order_id"))
+
+
 def _field_type(payload: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(payload, f"$.{name}", "variant"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.scan import prefix_aggregate
@@ -103,27 +103,36 @@ def offsets_below(
     ``offsets`` holds (topic, partition, offset), copies allowed;
     ``identity`` names columns that identify a row of ``points`` (it must
     include topic and partition). Whole offset ranges are counted from
-    per-range totals and a prefix sum over ranges; only the one range holding
-    the point is scanned row by row, so no point ever meets more than one
-    range of records.
+    per-range totals and a running sum over the ranges of a partition (one
+    row per range, so bounded by offsets / range size). Inside its own range
+    a point is sorted in among the stored offsets and a running count gives
+    the offsets before it, so the cost is a sort, never points x offsets.
     """
     d = offsets.select(*PARTITION, "offset").distinct().withColumn("_ob", offset_bucket("offset"))
     p = points.withColumn("_ob", offset_bucket(at))
-    totals = d.groupBy(*PARTITION, "_ob").agg(F.count(F.lit(1)).alias("_n"))
     ladder = (
-        totals.unionByName(p.select(*PARTITION, "_ob").distinct().withColumn("_n", F.lit(0).cast("long")))
+        d.groupBy(*PARTITION, "_ob")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .unionByName(p.select(*PARTITION, "_ob").distinct().withColumn("_n", F.lit(0).cast("long")))
         .groupBy(*PARTITION, "_ob")
         .agg(F.sum("_n").alias("_n"))
     )
-    before = prefix_aggregate(
-        ladder, PARTITION, F.floor(F.col("_ob") / 1024), ["_ob"], F.col("_n"), "sum", "_below", inclusive=False
-    ).select(*PARTITION, "_ob", "_below")
+    earlier = Window.partitionBy(*PARTITION).orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    before = ladder.select(*PARTITION, "_ob", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_below"))
+
+    others = [c for c in identity if c not in PARTITION]
+    pid = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
+    pid_type = p.select(pid.alias("x")).schema["x"].dataType
+    stream = d.select(
+        *PARTITION, "_ob", F.col("offset").alias("_o"), F.lit(1).alias("_stored"), F.lit(None).cast(pid_type).alias("_pid")
+    ).unionByName(
+        p.select(*PARTITION, "_ob", F.col(at).alias("_o"), F.lit(0).alias("_stored"), pid.alias("_pid"))
+    )
+    upto = Window.partitionBy(*PARTITION, "_ob").orderBy("_o", "_stored").rowsBetween(Window.unboundedPreceding, 0)
     inside = (
-        p.select(*identity, "_ob", F.col(at).alias("_at"))
-        .join(d, [*PARTITION, "_ob"], "inner")
-        .where(F.col("offset") < F.col("_at"))
-        .groupBy(*identity)
-        .agg(F.count(F.lit(1)).alias("_inside"))
+        stream.withColumn("_inside", F.sum("_stored").over(upto))
+        .where(F.col("_stored") == 0)
+        .select(*PARTITION, *[F.col("_pid")[c].alias(c) for c in others], "_inside")
     )
     return (
         p.join(before, [*PARTITION, "_ob"], "left")

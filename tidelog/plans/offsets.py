@@ -191,11 +191,14 @@ def reprocessed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     offsets = _records(spark, base_dir).select("topic", "partition", "offset")
     ident = [*GROUP_PARTITION, "commit_ts", "from_offset"]
-    low = offsets_below(offsets, rewinds, ident, "from_offset", "_lo")
-    high = offsets_below(offsets, rewinds, ident, "to_offset", "_hi").select(*ident, "_hi")
-    return low.join(high, ident).select(
-        *ident, "to_offset", (F.col("_hi") - F.col("_lo")).alias("records")
-    )
+    # both ends of every range in one lookup: records = below(to) - below(from)
+    ends = rewinds.select(*ident, F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("to_offset").alias("at")),
+        F.struct(F.lit(-1).alias("sign"), F.col("from_offset").alias("at")),
+    )).alias("e")).select(*ident, "e.sign", "e.at")
+    counted = offsets_below(offsets, ends, [*ident, "sign"], "at", "stored_below")
+    totals = counted.groupBy(*ident).agg(F.sum(F.col("sign") * F.col("stored_below")).cast("long").alias("records"))
+    return rewinds.join(totals, ident).select(*ident, "to_offset", "records")
 
 
 REPROCESSED_RECORDS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.orders import ORDER_FIELDS, is_valid_order, order_field, parse_payload
+from tidelog.functions.orders import ORDER_FIELDS, valid_orders
 from tidelog.functions.text import print_or_null
 from tidelog.functions.timeutil import utc_hour
 from tidelog.operators.records import (
@@ -122,28 +122,23 @@ FROM records WHERE topic = 'app_events'
 """
 
 
-def _orders_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+def _distinct_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     records = select_topics(read_table(spark, base_dir, "records"), ORDERS)
-    distinct = distinct_records(records, "timestamp", "key", "value")
-    return distinct.withColumn("_payload", parse_payload("value"))
+    return distinct_records(records, "timestamp", "key", "value")
 
 
 def typed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid JSON orders as typed columns (see :mod:`tidelog.functions.orders`)."""
-    parsed = _orders_parsed(spark, base_dir)
-    valid = parsed.where(is_valid_order(F.col("_payload")))
-    return valid.select(
-        "partition",
-        "offset",
-        "key",
-        *[order_field(F.col("_payload"), name).alias(name) for name, _, _ in ORDER_FIELDS],
-    )
+    orders = _distinct_orders(spark, base_dir)
+    typed = orders.select("partition", "offset", "key", F.inline(valid_orders("value")))
+    return typed.select("partition", "offset", "key", *[name for name, _, _ in ORDER_FIELDS])
 
 
 def quarantined_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose payload does not fit the schema, with position and raw value."""
-    parsed = _orders_parsed(spark, base_dir)
-    return parsed.where(~is_valid_order(F.col("_payload"))).select("partition", "offset", "key", "value")
+    orders = _distinct_orders(spark, base_dir)
+    flagged = orders.select("partition", "offset", "key", "value", F.size(valid_orders("value")).alias("_ok"))
+    return flagged.where(F.col("_ok") == 0).drop("_ok")
 
 
 TYPED_ORDERS_SQL = """
@@ -167,22 +162,15 @@ WHERE json_type(js) = 'OBJECT'
 def hourly_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and amount per UTC hour and currency, each order id counted
     once at its earliest (timestamp, partition, offset) record."""
-    parsed = _orders_parsed(spark, base_dir).where(is_valid_order(F.col("_payload")))
-    orders = parsed.select(
-        order_field(F.col("_payload"), "order_id").alias("order_id"),
-        F.struct(
-            "timestamp",
-            "partition",
-            "offset",
-            order_field(F.col("_payload"), "currency").alias("currency"),
-            order_field(F.col("_payload"), "amount").alias("amount"),
-        ).alias("o"),
+    orders = _distinct_orders(spark, base_dir).select(
+        "timestamp", "partition", "offset", F.inline(valid_orders("value"))
     )
-    first = orders.groupBy("order_id").agg(F.min("o").alias("o"))
-    return (
-        first.groupBy(utc_hour(F.col("o.timestamp")).alias("window_start"), F.col("o.currency").alias("currency"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("o.amount")).alias("amount"))
+    first = orders.groupBy("order_id").agg(
+        F.min(F.struct("timestamp", "partition", "offset", "currency", "amount")).alias("o")
     )
+    return first.groupBy(
+        utc_hour(F.col("o.timestamp")).alias("window_start"), F.col("o.currency").alias("currency")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("o.amount")).alias("amount"))
 
 
 HOURLY_ORDER_REVENUE_SQL = f"""
