@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[int] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "tidelog", **conf: str) -> SparkSession:
     """Return a session with the settings the jobs assume.
@@ -29,7 +34,31 @@ def build_session(master: str | None = None, app_name: str = "tidelog", **conf:
     defaults.update(conf)
     for k, v in defaults.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Pandas UDFs and stateful stream processors run in Python workers on the
+    executors; the package is zipped once and distributed with
+    ``addPyFile``, unless it was already shipped to this context.
+    """
+    context = id(spark.sparkContext._jsc)
+    if context in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidelog-pkg-"), "tidelog.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("tidelog", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(context)
 
 
 def work_root(spark: SparkSession) -> str:
