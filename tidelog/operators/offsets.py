@@ -31,7 +31,7 @@ def partition_bounds(records: DataFrame) -> DataFrame:
 
 def distinct_commits(commits: DataFrame) -> DataFrame:
     """Commits with exact repeats removed."""
-    return commits.select(*COMMIT_IDENTITY).dropDuplicates(COMMIT_IDENTITY)
+    return commits.select(*COMMIT_IDENTITY).distinct()
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
     pass derived values (lengths, days) instead of whole payloads where a job
     does not need them. Hashing on the full identity spreads the work evenly
     whatever the key distribution.
+
+    Copies are equal in every column, so a plain ``distinct`` over the kept
+    columns removes them; unlike keeping the first row per identity, it runs
+    as a hash aggregate (with map-side removal of copies) instead of sorting
+    the data twice. ``columns`` must be functions of the stored record.
     """
     cols = [F.col(c) for c in IDENTITY]
     names = set(IDENTITY)
@@ -40,7 +45,7 @@ def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
         cols.append(col)
         if name:
             names.add(name)
-    return records.select(*cols).dropDuplicates(IDENTITY)
+    return records.select(*cols).distinct()
 
 
 def redelivered_copies(records: DataFrame) -> DataFrame:
