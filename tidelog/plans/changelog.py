@@ -94,3 +94,19 @@ WITH r AS (
 w AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn FROM r)
 SELECT topic, "partition", "offset", key, value, "timestamp" FROM w WHERE rn = 1
 """
+
+
+def write_address_history(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Store the validity history, merged on source position, so a rerun
+    over a longer log replaces changed periods and keeps the rest."""
+    from tidelog.sources.sinks import merge_version
+
+    return merge_version(spark, address_history(spark, base_dir), table_dir, ["source_partition", "source_offset"])
+
+
+def write_compacted_topic(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Store the compacted topics as a new version of the table, replacing
+    the old one for readers."""
+    from tidelog.sources.sinks import write_version
+
+    return write_version(compact_topic(spark, base_dir), table_dir, partition_by=["topic"])

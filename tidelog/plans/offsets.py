@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -480,3 +481,62 @@ c AS (SELECT topic, "partition", max(before_offset) AS cutoff FROM record_deleti
 SELECT d.* FROM d LEFT JOIN h USING (topic) LEFT JOIN c ON c.topic = d.topic AND c."partition" = d."partition"
 WHERE (h.min_us IS NULL OR epoch_us(d."timestamp") >= h.min_us) AND (c.cutoff IS NULL OR d."offset" >= c.cutoff)
 """
+
+
+def write_retained(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Store the records table as retention and delete requests leave it."""
+    from tidelog.sources.sinks import write_version
+
+    return write_version(apply_retention(spark, base_dir), table_dir, partition_by=["topic"])
+
+
+def append_reset_commits(
+    spark: SparkSession, base_dir: str, commits_dir: str, group_id: str = "audit-replay",
+    at: str | dt.datetime = SEEK_TIME, commit_ts: str | dt.datetime | None = None,
+) -> DataFrame:
+    """Reset ``group_id`` to time ``at``: append the per-partition offsets as
+    new commits."""
+    positions = offsets_for_times(spark, base_dir, at)
+    commits = reset_commits(positions, group_id, commit_ts or dt.datetime.now(dt.timezone.utc))
+    commits.write.mode("append").parquet(commits_dir)
+    return commits
+
+
+def consume_group(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str,
+    group_id: str = CONSUMER_GROUP,
+    topics: tuple[str, ...] = tuple(CONSUMED_TOPICS),
+    process=None,
+) -> DataFrame:
+    """One run of a consumer group: read its topics from its committed
+    positions (the commits table plus the commits of earlier runs under
+    ``work_dir/commits``), hand the records to ``process`` (default: store
+    them under ``work_dir/output``), and only then commit the next position
+    of every partition read. A run that fails before its commit is repeated
+    from the last commit; a run right after a successful one reads nothing.
+    """
+    from tidelog.sources.sinks import read_log
+
+    records = select_topics(_records(spark, base_dir), list(topics))
+    commits = _commits(spark, base_dir)
+    own = read_log(spark, f"{work_dir}/commits")
+    if own is not None:
+        commits = commits.select(*own.columns).unionByName(own)
+    starts = start_positions(records, commits, group_id, list(topics), "earliest")
+    d = distinct_records(records, "timestamp", "key", "value")
+    batch = records_from(d, starts).select("topic", "partition", "offset", "key", "value", "timestamp")
+    # The batch is stored first so that processing and the commit see the
+    # same records even if the log grows meanwhile.
+    run_dir = f"{work_dir}/runs/run-{uuid.uuid4().hex}"
+    batch.write.parquet(run_dir)
+    consumed = spark.read.parquet(run_dir)
+    if process is None:
+        consumed.write.mode("append").parquet(f"{work_dir}/output")
+    else:
+        process(consumed)
+    next_commits(consumed, group_id, dt.datetime.now(dt.timezone.utc)).write.mode("append").parquet(
+        f"{work_dir}/commits"
+    )
+    return consumed

@@ -221,3 +221,37 @@ WHERE topic = 'app_events' AND value IS NOT NULL
   AND octet_length(encode(value)) - length(value) >= 0
   AND (length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) > 5
 """
+
+
+def write_deduplicated(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Store the records table with each stored record once."""
+    from tidelog.sources.sinks import write_version
+
+    return write_version(deduplicated_records(spark, base_dir), table_dir, partition_by=["topic"])
+
+
+def append_routed(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
+    """Append every log record, key and value unchanged, to the topic its
+    value routes it to, keeping its partition number."""
+    from tidelog.sources.sinks import append_to_log
+
+    records = select_topics(read_table(spark, base_dir, "records"), LOG)
+    distinct = distinct_records(records, "timestamp", "key", "value")
+    rules = [(F.col("value").startswith(prefix), topic) for prefix, topic in LOG_ROUTES]
+    routed = route_by_value(distinct, rules, LOG_DEFAULT_ROUTE).select(
+        F.col("target_topic").alias("topic"), "partition", "key", "value", "timestamp",
+        F.col("offset").alias("src_offset"),
+    )
+    return append_to_log(spark, routed, log_dir, ["src_offset"])
+
+
+def write_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store the invalid order payloads with position and raw value."""
+    quarantined_orders(spark, base_dir).write.mode("overwrite").parquet(out_dir)
+
+
+def write_console_export(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the console export as text, one file per partition in offset order."""
+    from tidelog.sources.sinks import write_text_per_group
+
+    write_text_per_group(console_export(spark, base_dir), out_dir, "partition", ["offset"], "line")

@@ -172,3 +172,50 @@ def produce_to_partition(
     routed = batch.withColumn("partition", explicit_partition(target, n))
     appended = append_offsets(routed, existing.select("partition", "offset"), ["src_partition", "src_offset"])
     return appended.select("src_partition", "src_offset", "key", "partition", "offset")
+
+
+def write_partitioned_by_key(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Store the keyed orders laid out by their key-hash partition."""
+    records = select_topics(_records(spark, base_dir), ORDERS).where(F.col("key").isNotNull())
+    d = distinct_records(records, "timestamp", "key", "value", "headers")
+    routed = d.withColumn("new_partition", key_partition(F.col("key"), 10))
+    routed.write.mode("overwrite").partitionBy("new_partition").parquet(out_dir)
+
+
+def write_resharded(spark: SparkSession, base_dir: str, table_dir: str) -> str:
+    """Store the re-sharded topic with its new partitions and offsets as a
+    new version of the table."""
+    from tidelog.sources.sinks import write_version
+
+    resharded = repartition_records(spark, base_dir)
+    records = distinct_records(select_topics(_records(spark, base_dir), ORDERS), "timestamp", "value")
+    full = resharded.join(records, ["partition", "offset"]).select(
+        F.lit(ORDERS).alias("topic"),
+        F.col("new_partition").alias("partition"),
+        F.col("new_offset").alias("offset"),
+        "timestamp", "key", "value",
+    )
+    return write_version(full, table_dir, partition_by=["partition"])
+
+
+def append_produced(produced: DataFrame, log_dir: str, topic: str) -> None:
+    """Append records a producer job placed (``partition``, ``offset``,
+    ``key``, ``value``) to ``topic`` of a log folder. The write either
+    completes or leaves nothing, so a failed append fails the job."""
+    cols = produced.columns
+    out = produced.select(
+        F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
+        F.current_timestamp().alias("timestamp"),
+        (F.col("key") if "key" in cols else F.lit(None).cast("string")).alias("key"),
+        (F.col("value") if "value" in cols else F.lit(None).cast("string")).alias("value"),
+    )
+    out.write.mode("append").partitionBy("topic").parquet(log_dir)
+
+
+def check_partition_exists(spark: SparkSession, base_dir: str, target: int, topic: str = ORDERS) -> None:
+    """Fail before writing when ``target`` is not a partition of ``topic``."""
+    top = select_topics(_records(spark, base_dir), topic).agg(F.max("partition")).first()[0]
+    if top is None or not 0 <= target <= top:
+        raise ValueError(f"partition {target} of {topic} does not exist")
