@@ -9,6 +9,7 @@ from tidelog.functions.text import utf8_length
 from tidelog.functions.timeutil import utc_day
 from tidelog.functions.unicode import folded_key
 from tidelog.operators.records import distinct_records, select_topics
+from tidelog.session import ship_package
 from tidelog.sources.tables import read_table
 
 LOG = "app_events"
@@ -215,6 +216,7 @@ def approx_value_length_quantiles(spark: SparkSession, base_dir: str, accuracy:
 def key_collision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct keys that look the same after Unicode normalization,
     trimming and lower-casing, with each exact key's record count."""
+    ship_package(spark)
     d = distinct_records(_records(spark, base_dir), "key").where(F.col("key").isNotNull())
     per_key = d.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     folded = per_key.withColumn("normal_key", folded_key("key"))
