@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.scan import prefix_aggregate
 
 PARTITION = ["topic", "partition"]
 GROUP_PARTITION = ["group_id", "topic", "partition"]

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.timeutil import MICROS_PER_HOUR, micros, millis_between, ts_literal, utc_hour
+from tidelog.functions.timeutil import MICROS_PER_HOUR, micros, ts_literal, utc_hour
 from tidelog.operators.asof import asof_join
 from tidelog.operators.offsets import (
     COMMIT_IDENTITY,
@@ -540,3 +540,70 @@ def consume_group(
         f"{work_dir}/commits"
     )
     return consumed
+
+
+def consumer_lag_hourly(
+    spark: SparkSession,
+    base_dir: str,
+    start: str | dt.datetime = INDEX_START,
+    end: str | dt.datetime = INDEX_END,
+) -> DataFrame:
+    """Lag of every group partition at the end of each UTC hour in
+    [start, end): the group's latest commit before the hour's end against the
+    log's end then (1 + the largest offset with record time before the hour's
+    end, or the partition's first offset). Lag is null before the group's
+    first commit.
+
+    The hour grid (group partitions x hours) is as large as the output; both
+    lookups are bucketed point-in-time joins, the one into the log pruned to
+    the buckets that hold hour ends.
+    """
+    s, e = ts_literal(start), ts_literal(end)
+    records = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
+    commits = distinct_commits(_commits(spark, base_dir))
+    firsts = records.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
+    group_topics = commits.select("group_id", "topic").distinct()
+    grid = (
+        group_topics.join(firsts, "topic")
+        .select(
+            *GROUP_PARTITION, "_first",
+            F.explode(F.sequence(s, e - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+        )
+        .withColumn("_before", F.timestamp_micros(micros("hour_start") + F.lit(MICROS_PER_HOUR - 1)))
+    )
+    with_commit = asof_join(
+        grid, commits, by=GROUP_PARTITION, left_time="_before", right_time="commit_ts",
+        right_order=["committed_offset"], right_values=["committed_offset"], match="_c",
+    )
+    with_end = asof_join(
+        with_commit, records, by=PARTITION, left_time="_before", right_time="timestamp",
+        right_order=["offset"], right_values=["offset"], match="_r", prefer=["offset"], prune_right=True,
+    )
+    end_offset = F.coalesce(F.col("_r.offset") + 1, F.col("_first"))
+    return with_end.select(
+        *GROUP_PARTITION,
+        "hour_start",
+        F.col("_c.committed_offset").alias("committed_offset"),
+        end_offset.alias("end_offset"),
+        (end_offset - F.col("_c.committed_offset")).alias("lag"),
+    )
+
+
+CONSUMER_LAG_HOURLY_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_ts, committed_offset FROM commits),
+f AS (SELECT topic, "partition", min("offset") AS first_offset FROM records GROUP BY ALL),
+h AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-03-03 00:00:00+00', TIMESTAMPTZ '2025-03-30 23:00:00+00',
+                                    INTERVAL 1 HOUR)) AS hour_start),
+g AS (SELECT gt.group_id, gt.topic, f."partition", f.first_offset, h.hour_start
+      FROM (SELECT DISTINCT group_id, topic FROM c) gt JOIN f ON f.topic = gt.topic CROSS JOIN h),
+lc AS (
+  SELECT g.group_id, g.topic, g."partition", g.hour_start,
+         (SELECT c.committed_offset FROM c WHERE c.group_id = g.group_id AND c.topic = g.topic
+            AND c."partition" = g."partition" AND c.commit_ts < g.hour_start + INTERVAL 1 HOUR
+          ORDER BY c.commit_ts DESC, c.committed_offset DESC LIMIT 1) AS committed_offset,
+         coalesce((SELECT max(r."offset") + 1 FROM records r WHERE r.topic = g.topic AND r."partition" = g."partition"
+                     AND r."timestamp" < g.hour_start + INTERVAL 1 HOUR), g.first_offset) AS end_offset
+  FROM g)
+SELECT group_id, topic, "partition", hour_start, committed_offset, end_offset, end_offset - committed_offset AS lag
+FROM lc
+"""
