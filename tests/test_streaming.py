@@ -141,3 +141,35 @@ def test_new_lines_follow_file_chains(spark, scratch, scale):
     split_table(src, scratch, "landed_files", by_time(4, "modification_time"), 4)
     got = {(r.filename, r.position): r.value for r in streams.new_lines_job(spark, scratch, 1).collect()}
     assert got == _chain_lines(data_dir(scale))
+
+
+def test_hopping_windows_in_time_order(spark, scratch):
+    base = _split_records(scratch, by_time(4), 4)
+    got = streams.stream_hopping_windows(spark, base, max_files_per_trigger=1).toPandas()
+    assert_same_rows(got, windows.window_hopping(spark, data_dir(SCALE)).toPandas())
+
+
+def test_periodic_emits_batch_rows_once_closed(spark, scratch):
+    base = _split_records(scratch, by_time(5), 5)
+    emitted = {(r.key, r.interval_end, r.running_records) for r in streams.stream_periodic(spark, base, 1).collect()}
+    batch = {(r.key, r.interval_end, r.running_records) for r in windows.process_periodic(spark, data_dir(SCALE)).collect()}
+    assert emitted and emitted <= batch
+    last = max(e for _, e, _ in emitted)
+    # every interval that ended at least a day before the last emitted one is complete
+    assert {b for b in batch if (last - b[1]).days >= 1} <= emitted
+
+
+def test_pandas_processor_matches_column_processor(spark):
+    from tidelog.streaming.jobs import forward_if_longer, process_records, process_records_in_pandas
+
+    # made-up records for the test
+    data = [(0, i, None, k, v) for i, (k, v) in enumerate([("a", "hello!"), (None, "hi"), ("b", "😀😀😀"), ("c", None), ("d", "안녕하세요")])]
+    df = spark.createDataFrame(data, "partition int, offset long, timestamp timestamp, key string, value string")
+
+    def longer(pdf):
+        keep = pdf["value"].map(lambda v: v is not None and len(v.encode("utf-16-be")) // 2 > 5)
+        return pdf[keep]
+
+    a = sorted(r.offset for r in process_records(df, forward_if_longer(5)).collect())
+    b = sorted(r.offset for r in process_records_in_pandas(df, longer).collect())
+    assert a == b == [0, 2]
