@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brute_force import key_partition, murmur2, split_lines, utf16_length
 from tidelog.functions.keyhash import key_partition as key_partition_col
+from tidelog.functions.keyhash import key_partition_jvm, murmur2_jvm
 from tidelog.functions.keyhash import murmur2 as murmur2_col
 from tidelog.functions.orders import has_integer_order_id, is_valid_order, order_field, parse_payload
 from tidelog.functions.text import count_lines, split_lines as split_lines_col
@@ -43,16 +44,21 @@ def test_murmur2_known_values(spark):
     for k, h, p2, p3, p5, p10 in HASH_TABLE:
         assert got[k] == (h, p2, p3, p5, p10), k
     assert got[None] == (None, None, None, None, None)
+    jvm = df.select("k", murmur2_jvm("k").alias("h"), *[key_partition_jvm("k", n).alias(f"p{n}") for n in (2, 3, 5, 10)])
+    assert {r.k: (r.h, r.p2, r.p3, r.p5, r.p10) for r in jvm.collect()} == got
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(max_size=23), min_size=1, max_size=30))
+@given(st.lists(st.text(max_size=80), min_size=1, max_size=30))
 def test_murmur2_matches_python(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    rows = df.select("k", murmur2_col("k").alias("h"), key_partition_col("k", 7).alias("p")).collect()
+    rows = df.select(
+        "k", murmur2_col("k").alias("h"), key_partition_col("k", 7).alias("p"),
+        murmur2_jvm("k").alias("hj"), key_partition_jvm("k", 7).alias("pj"),
+    ).collect()
     for r in rows:
-        assert r.h == murmur2(r.k.encode("utf-8"))
-        assert r.p == key_partition(r.k, 7)
+        assert r.h == r.hj == murmur2(r.k.encode("utf-8"))
+        assert r.p == r.pj == key_partition(r.k, 7)
 
 
 def test_utf16_length(spark):

@@ -33,7 +33,7 @@ def test_scans_read_only_needed_columns(spark):
     [
         dispatch.order_dispatch_join, changelog.address_table, changelog.address_history,
         records.typed_orders, offsets.lag_timeline, offsets.late_arrival_report,
-        routing.partition_by_key, windows.window_session, windows.window_sliding,
+        windows.window_session, windows.window_sliding,
     ],
     ids=lambda f: f.__name__,
 )
@@ -58,3 +58,8 @@ def test_top_keys_limit_before_the_shuffle(spark):
 def test_copies_are_removed_by_hash_aggregation(spark):
     plan = plan_of(records.read_records(spark, data_dir("sf0.01")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_key_hash_runs_on_arrow_batches(spark):
+    plan = plan_of(routing.partition_by_key(spark, data_dir("sf0.01")))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
