@@ -24,6 +24,7 @@ from tidelog.operators.offsets import (
 )
 from tidelog.operators.records import distinct_records, select_topics
 from tidelog.operators.scan import neighbor, prefix_aggregate
+from tidelog.session import materialize
 from tidelog.sources.tables import read_table
 
 SEEK_TIME = "2025-03-20T00:00:00Z"
@@ -563,7 +564,7 @@ def consumer_lag_hourly(
     commits = distinct_commits(_commits(spark, base_dir))
     firsts = records.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
     group_topics = commits.select("group_id", "topic").distinct()
-    grid = (
+    grid = materialize(
         group_topics.join(firsts, "topic")
         .select(
             *GROUP_PARTITION, "_first",
@@ -576,7 +577,7 @@ def consumer_lag_hourly(
         right_order=["committed_offset"], right_values=["committed_offset"], match="_c",
     )
     with_end = asof_join(
-        with_commit, records, by=PARTITION, left_time="_before", right_time="timestamp",
+        materialize(with_commit), records, by=PARTITION, left_time="_before", right_time="timestamp",
         right_order=["offset"], right_values=["offset"], match="_r", prefer=["offset"], prune_right=True,
     )
     end_offset = F.coalesce(F.col("_r.offset") + 1, F.col("_first"))

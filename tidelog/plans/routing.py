@@ -16,6 +16,7 @@ from tidelog.operators.partitioning import (
 )
 from tidelog.operators.records import distinct_records, select_topics
 from tidelog.operators.scan import number_rows
+from tidelog.session import materialize
 from tidelog.sources.tables import read_table
 
 ORDERS = "purchase_orders"
@@ -92,9 +93,10 @@ def _day_batch(records: DataFrame, topic: str, day: str) -> DataFrame:
     end = ts_literal(f"{day}T00:00:00Z") + F.expr("INTERVAL 1 DAY")
     batch = select_topics(records, topic).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     d = distinct_records(batch, "key", "value")
-    return d.select(
+    # one day of one topic, read by several branches of the append plan
+    return materialize(d.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "key", "value"
-    )
+    ))
 
 
 def _receipt(topic: str) -> F.Column:

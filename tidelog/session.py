@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[int] = set()
 
@@ -83,3 +83,13 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the work root for one run of ``job``."""
     return f"{work_root(spark)}/tidelog/{job}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for small intermediate results that several branches of a plan
+    read: they are computed once instead of once per branch, and the saved
+    copy survives the loss of the executors that computed it.
+    """
+    return df.checkpoint(eager=True)
