@@ -173,3 +173,12 @@ def test_pandas_processor_matches_column_processor(spark):
     a = sorted(r.offset for r in process_records(df, forward_if_longer(5)).collect())
     b = sorted(r.offset for r in process_records_in_pandas(df, longer).collect())
     assert a == b == [0, 2]
+
+
+def test_sliding_windows_emit_batch_rows_once_passed(spark, scratch):
+    base = _split_records(scratch, by_time(4), 4)
+    emitted = {(r.key, r.window_end, r.records) for r in streams.stream_sliding_windows(spark, base, 1).collect()}
+    batch = {(r.key, r.window_end, r.records) for r in windows.window_sliding(spark, data_dir(SCALE)).collect()}
+    assert emitted and emitted <= batch
+    last = max(e for _, e, _ in emitted)
+    assert {b for b in batch if (last - b[1]).days >= 1} <= emitted
