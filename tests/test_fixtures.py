@@ -23,6 +23,7 @@ from tidelog.sources.tables import read_table_stream
 from tidelog.streaming import jobs
 from tidelog.streaming.file_tail import complete_lines
 from tidelog.streaming.sinks import read_upserted
+from tidelog.streaming.windows import read_window_table
 
 T0 = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 REC = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
@@ -207,7 +208,8 @@ def test_late_data_in_update_mode(spark, scratch):
     folder = run_folder(spark, "late-data")
     src = read_table_stream(spark, scratch, "records", 1)
     jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck", size="10 minutes", grace="5 minutes").awaitTermination()
-    final = {_start_minute(r.window_start): r.records for r in read_upserted(spark, f"{folder}/out", ["key", "window_start"]).collect()}
+    stored = read_upserted(spark, f"{folder}/out", ["key", "window_start", "salt"])
+    final = {_start_minute(r.window_start): r.records for r in read_window_table(stored).collect()}
     assert final == {0: 3, 20: 1, 30: 1}
 
 

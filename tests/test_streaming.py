@@ -182,3 +182,14 @@ def test_sliding_windows_emit_batch_rows_once_passed(spark, scratch):
     assert emitted and emitted <= batch
     last = max(e for _, e, _ in emitted)
     assert {b for b in batch if (last - b[1]).days >= 1} <= emitted
+
+
+def test_salted_window_counts_add_up(spark, scratch):
+    from tidelog.streaming.windows import read_window_table
+
+    base = _split_records(scratch, by_time(3), 3)
+    folder = run_folder(spark, "salted-windows")
+    src = read_table_stream(spark, base, "records", 1)
+    jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck", salts=4).awaitTermination()
+    got = read_window_table(read_upserted(spark, f"{folder}/out", ["key", "window_start", "salt"])).toPandas()
+    assert_same_rows(got, windows.window_tumbling(spark, data_dir(SCALE)).toPandas())
