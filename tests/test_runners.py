@@ -111,3 +111,47 @@ def test_missing_partition_fails_before_writing(spark):
     with pytest.raises(ValueError):
         routing.check_partition_exists(spark, data_dir(SCALE), 99)
     routing.check_partition_exists(spark, data_dir(SCALE), 0)
+
+
+def test_writers_round_trip(spark, scratch):
+    base = data_dir(SCALE)
+    def out(name: str) -> str:
+        return os.path.join(scratch, name)
+
+    records.write_quarantine(spark, base, out("quarantine"))
+    assert spark.read.parquet(out("quarantine")).count() == records.quarantined_orders(spark, base).count()
+
+    records.write_deduplicated(spark, base, out("dedup"))
+    assert read_current(spark, out("dedup")).count() == records.deduplicated_records(spark, base).count()
+
+    offsets.write_retained(spark, base, out("retained"))
+    assert read_current(spark, out("retained")).count() == offsets.apply_retention(spark, base).count()
+
+    routing.write_partitioned_by_key(spark, base, out("by_key"))
+    stored = spark.read.parquet(out("by_key"))
+    expected = {(r.partition, r.offset): r.new_partition for r in routing.partition_by_key(spark, base).collect()}
+    assert {(r.partition, r.offset): r.new_partition for r in stored.collect()} == expected
+
+    routing.write_resharded(spark, base, out("resharded"))
+    resharded = read_current(spark, out("resharded"))
+    assert resharded.count() == routing.repartition_records(spark, base).count()
+    assert resharded.select("partition", "offset").distinct().count() == resharded.count()
+
+    commits = offsets.append_reset_commits(spark, base, out("commits"), commit_ts="2025-04-01T00:00:00Z")
+    assert spark.read.parquet(out("commits")).count() == commits.count() == offsets.offsets_for_times(spark, base).count()
+
+    appended = files.write_keyed_imports(spark, base, out("log"), out("rejects"))
+    assert appended.count() == files.keyed_imports(spark, base).count()
+    assert spark.read.parquet(out("rejects")).count() == files.keyed_import_rejects(spark, base).count()
+
+    records.write_console_export(spark, base, out("console"))
+    lines = 0
+    for path in glob.glob(os.path.join(out("console"), "partition=*", "*.txt")):
+        with open(path, encoding="utf-8", newline="") as f:
+            lines += f.read().count("\n")
+    exported = records.console_export(spark, base).collect()
+    assert lines == sum(r.line.count("\n") + 1 for r in exported)
+
+    produced = routing.produce_keyed(spark, base)
+    routing.append_produced(produced, out("produced"), "purchase_orders")
+    assert spark.read.parquet(out("produced")).count() == produced.count()

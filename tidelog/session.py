@@ -19,6 +19,7 @@ def build_session(master: str | None = None, app_name: str = "tidelog", **conf:
     pinned to UTC as well so that printed and collected timestamps read the
     same everywhere. Adaptive execution re-plans joins and coalesces shuffle
     partitions at run time; skew-join splitting handles hot join keys.
+    Streaming state is kept in RocksDB so that it can exceed memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,11 @@ def build_session(master: str | None = None, app_name: str = "tidelog", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # streaming state (order dispatch, dedupe, windows) lives in RocksDB on
+        # local disk instead of executor memory, checkpointed as changelogs
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
