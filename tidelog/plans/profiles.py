@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import utf8_length
-from tidelog.functions.timeutil import utc_day
+from tidelog.functions.timeutil import utc_day, utc_hour
 from tidelog.functions.unicode import folded_key
 from tidelog.operators.records import distinct_records, select_topics
 from tidelog.session import ship_package
@@ -235,3 +235,29 @@ n AS (SELECT lower(trim(nfc_normalize(key))) AS normal_key, key, records FROM k)
 SELECT normal_key, key, records FROM n
 WHERE normal_key IN (SELECT normal_key FROM n GROUP BY ALL HAVING count(*) > 1)
 """
+
+
+def topic_hourly_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic, partition and UTC hour: records, keyless records and the
+    UTF-8 bytes of keys and values, for sizing partitions and consumers."""
+    d = distinct_records(
+        _records(spark, base_dir),
+        utc_hour("timestamp").alias("hour_start"),
+        F.col("key").isNull().alias("_nokey"),
+        utf8_length("value").alias("_vb"),
+        utf8_length("key").alias("_kb"),
+    )
+    return d.groupBy("topic", "partition", "hour_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("_nokey").alias("keyless"),
+        (F.coalesce(F.sum("_vb"), F.lit(0)) + F.coalesce(F.sum("_kb"), F.lit(0))).cast("long").alias("bytes"),
+    )
+
+
+TOPIC_HOURLY_THROUGHPUT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM records)
+SELECT topic, "partition", to_timestamp(floor(epoch_ms("timestamp") / 3600000) * 3600) AS hour_start,
+       count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS keyless,
+       coalesce(sum(octet_length(encode(value))), 0) + coalesce(sum(octet_length(encode(key))), 0) AS bytes
+FROM r GROUP BY ALL
+"""
