@@ -10,7 +10,7 @@ PARTITION = ["topic", "partition"]
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 COMMIT_IDENTITY = ["group_id", "topic", "partition", "commit_ts", "committed_offset"]
 # Offset ranges scanned in one task by the ordered per-partition scans.
-OFFSET_BUCKET = 1 << 16
+OFFSET_BUCKET = 1 << 14
 
 
 def offset_bucket(offset: Column | str = "offset", size: int = OFFSET_BUCKET) -> Column:
