@@ -255,3 +255,26 @@ def write_console_export(spark: SparkSession, base_dir: str, out_dir: str) -> No
     from tidelog.sources.sinks import write_text_per_group
 
     write_text_per_group(console_export(spark, base_dir), out_dir, "partition", ["offset"], "line")
+
+
+def retry_storm_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Producer retries per key and UTC hour (of the repeat): how many sends
+    were stored again and the longest delay to the first copy, to find
+    clients that resend in bursts."""
+    orders = select_topics(read_table(spark, base_dir, "records"), ORDERS).where(
+        F.col("key").isNotNull() & F.col("value").isNotNull()
+    )
+    orders = distinct_records(orders, "timestamp", "key", "value")
+    repeats = producer_retries(orders).join(orders.select("partition", "offset", "timestamp"), ["partition", "offset"])
+    return repeats.groupBy("key", utc_hour("timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("repeats"), F.max("delay_ms").alias("max_delay_ms")
+    )
+
+
+RETRY_STORM_REPORT_SQL = f"""
+WITH r AS ({PRODUCER_RETRY_DUPLICATES_SQL}),
+o AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM records WHERE topic = 'purchase_orders')
+SELECT r.key, to_timestamp(floor(epoch_ms(o."timestamp") / 3600000) * 3600) AS hour_start,
+       count(*) AS repeats, max(r.delay_ms) AS max_delay_ms
+FROM r JOIN o USING ("partition", "offset") GROUP BY ALL
+"""
