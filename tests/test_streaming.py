@@ -193,3 +193,12 @@ def test_salted_window_counts_add_up(spark, scratch):
     jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck", salts=4).awaitTermination()
     got = read_window_table(read_upserted(spark, f"{folder}/out", ["key", "window_start", "salt"])).toPandas()
     assert_same_rows(got, windows.window_tumbling(spark, data_dir(SCALE)).toPandas())
+
+
+def test_salted_dispatch_join_equals_batch(spark, scratch):
+    base = _split_records(scratch, by_time(4), 4)
+    folder = run_folder(spark, "dispatch-salted")
+    src = read_table_stream(spark, base, "records", 1)
+    jobs.start_dispatch_join(src, f"{folder}/out", f"{folder}/ck", grace="2 days", salts=4).awaitTermination()
+    got = read_upserted(spark, f"{folder}/out", ["order_partition", "order_offset"], deleted="deleted").toPandas()
+    assert_same_rows(got, dispatch.order_dispatch_join(spark, data_dir(SCALE)).toPandas())
