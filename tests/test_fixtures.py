@@ -230,3 +230,35 @@ def test_late_address_within_grace_revises_the_order(spark, scratch):
     assert [(r.order_offset, r.value, r.deleted) for r in history] == [
         (0, "x send to A", False), (0, "x send to B", False), (0, None, True),
     ]
+
+
+def test_global_join_sees_the_table_of_its_batch(spark, scratch):
+    from tidelog.operators.changelog import latest_by_key
+    from tidelog.sources.tables import read_table
+    from tidelog.streaming.sinks import read_appended
+
+    folder = os.path.join(scratch, "records.parquet")
+    first = [("ship_addresses", 0, 0, at(1), "k", "A"), ("purchase_orders", 0, 0, at(2), "k", "x")]
+    _write_batches(folder, [first])
+    run = run_folder(spark, "global-refresh")
+
+    def load_table():
+        log = read_table(spark, scratch, "records")
+        return latest_by_key(log.where(F.col("topic") == "ship_addresses"))
+
+    def run_once():
+        src = read_table_stream(spark, scratch, "records", 1)
+        jobs.start_global_dispatch(src, f"{run}/out", f"{run}/ck", load_table).awaitTermination()
+
+    run_once()
+    # a later address and a later order land in a second file
+    second = os.path.join(folder, "part-001.parquet")
+    table = pa.table(
+        [["ship_addresses", "purchase_orders"], [0, 0], [1, 1], [at(3), at(4)], ["k", "k"], ["B", "y"], [None, None]],
+        schema=SCHEMA,
+    )
+    pq.write_table(table, second)
+    os.utime(second, (1_000_010, 1_000_010))
+    run_once()
+    got = {r.order_offset: r.value for r in read_appended(spark, f"{run}/out", ["order_partition", "order_offset"]).collect()}
+    assert got == {0: "x send to A", 1: "y send to B"}
