@@ -202,3 +202,18 @@ def test_salted_dispatch_join_equals_batch(spark, scratch):
     jobs.start_dispatch_join(src, f"{folder}/out", f"{folder}/ck", grace="2 days", salts=4).awaitTermination()
     got = read_upserted(spark, f"{folder}/out", ["order_partition", "order_offset"], deleted="deleted").toPandas()
     assert_same_rows(got, dispatch.order_dispatch_join(spark, data_dir(SCALE)).toPandas())
+
+
+@pytest.mark.parametrize(
+    "stream_job,batch_job",
+    [
+        (streams.dispatch_join_job, dispatch.order_dispatch_join),
+        (streams.global_dispatch_job, dispatch.order_dispatch_global),
+        (streams.stream_latest_by_key, changelog.address_table),
+        (streams.window_upsert_job, windows.window_tumbling),
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_streams_on_odd_tables(spark, stream_job, batch_job):
+    base = data_dir("odd")
+    assert_same_rows(stream_job(spark, base).toPandas(), batch_job(spark, base).toPandas())
