@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.orders import ORDER_FIELDS, valid_orders
@@ -84,13 +84,16 @@ FROM f WHERE "offset" <> first_offset
 def first_records(spark: SparkSession, base_dir: str, topic: str = ORDERS, n: int = 100) -> DataFrame:
     """The first ``n`` records of ``topic`` by (offset, partition), as a
     console consumer with a message limit would show them, but repeatable."""
-    records = select_topics(read_table(spark, base_dir, "records"), topic)
-    distinct = distinct_records(records, "timestamp", "key", "value")
-    return (
-        distinct.orderBy("offset", "partition")
-        .limit(n)
-        .select("partition", "offset", "key", "value", "timestamp")
+    records = select_topics(read_table(spark, base_dir, "records"), topic).select(
+        "partition", "offset", "key", "value", "timestamp"
     )
+    # The first n by (offset, partition) are among the first n distinct
+    # offsets of each partition. dense_rank gives copies one rank, and a rank
+    # filter lets Spark keep only those rows in every task before the shuffle,
+    # so the topic is never deduplicated as a whole.
+    per_partition = Window.partitionBy("partition").orderBy("offset")
+    candidates = records.withColumn("_r", F.dense_rank().over(per_partition)).where(F.col("_r") <= n)
+    return candidates.drop("_r").distinct().orderBy("offset", "partition").limit(n)
 
 
 FIRST_RECORDS_SQL = """
