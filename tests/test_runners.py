@@ -73,12 +73,13 @@ def test_file_relay_writes_every_line_once(spark, scratch):
 
 def test_topic_files_hold_values_in_offset_order(spark, scratch):
     base = data_dir(SCALE)
-    skipped = files.write_topic_files(spark, base, scratch)
+    out = os.path.join(scratch, "files")
+    skipped = files.write_topic_files(spark, base, out)
     expected = {}
     for r in files.topic_file_lines(spark, base).collect():
         expected.setdefault(r.partition, {})[r.line_no] = r.text
     for part, lines in expected.items():
-        (path,) = glob.glob(os.path.join(scratch, f"partition={part}", "*.txt"))
+        (path,) = glob.glob(os.path.join(out, f"partition={part}", "*.txt"))
         with open(path, encoding="utf-8", newline="") as f:
             got = split_lines(f.read())
         assert got == [lines[i] for i in range(1, len(lines) + 1)]
@@ -155,3 +156,9 @@ def test_writers_round_trip(spark, scratch):
     produced = routing.produce_keyed(spark, base)
     routing.append_produced(produced, out("produced"), "purchase_orders")
     assert spark.read.parquet(out("produced")).count() == produced.count()
+
+
+def test_writers_refuse_an_existing_folder(spark, scratch):
+    # scratch exists already: writing into it must fail rather than replace it
+    with pytest.raises(Exception):
+        files.write_topic_files(spark, data_dir(SCALE), scratch)

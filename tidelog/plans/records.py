@@ -250,7 +250,7 @@ def append_routed(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame
 
 def write_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Store the invalid order payloads with position and raw value."""
-    quarantined_orders(spark, base_dir).write.mode("overwrite").parquet(out_dir)
+    quarantined_orders(spark, base_dir).write.mode("errorifexists").parquet(out_dir)
 
 
 def write_console_export(spark: SparkSession, base_dir: str, out_dir: str) -> None:

@@ -181,7 +181,7 @@ def write_partitioned_by_key(spark: SparkSession, base_dir: str, out_dir: str) -
     records = select_topics(_records(spark, base_dir), ORDERS).where(F.col("key").isNotNull())
     d = distinct_records(records, "timestamp", "key", "value", "headers")
     routed = d.withColumn("new_partition", key_partition(F.col("key"), 10))
-    routed.write.mode("overwrite").partitionBy("new_partition").parquet(out_dir)
+    routed.write.mode("errorifexists").partitionBy("new_partition").parquet(out_dir)
 
 
 def write_resharded(spark: SparkSession, base_dir: str, table_dir: str) -> str:
