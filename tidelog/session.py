@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -72,17 +73,17 @@ def work_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, sink tables of one-off runs and lineage cuts go
     below it. The folder must be visible to every executor (HDFS, S3, a shared
-    mount); jobs never fall back to a machine-local folder.
+    mount). Only a session in local mode, whose tasks all share one machine,
+    may leave it unset; it then gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="tidelog-work-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -98,4 +99,5 @@ def materialize(df: DataFrame) -> DataFrame:
     read: they are computed once instead of once per branch, and the saved
     copy survives the loss of the executors that computed it.
     """
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
