@@ -275,7 +275,8 @@ def _cut_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, anchors, contents, starts, parts = [], [], [], [], []
-            for row, (text, runs) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+            texts = batch.column("row").field("text").to_pylist()
+            for row, (text, runs) in enumerate(zip(texts, batch.column("runs").to_pylist(), strict=True)):
                 for r in runs:
                     part = text[r["start"] : r["start"] + r["n"] - 1 + length]
                     if r["hot"]:
@@ -305,52 +306,66 @@ def _cut_runs(length: int):
     return run
 
 
-def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """Repeated passages in ``docs`` (doc_id, text): ``key`` (``row_key`` of
-    both) and ``spans``, an array of (start, end) in bytes of the UTF-8 text,
-    which may overlap, for the rows that have any."""
-    ship_package(docs.sparkSession)
-    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), F.col("text").cast("binary").alias("text"))
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``row``, the columns of ``docs`` with the text in bytes, and its ``key``."""
+    columns = [F.col(c).cast("binary").alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    return docs.select(F.struct(*columns).alias("row"), row_key(F.col("doc_id"), F.col("text")).alias("key"))
+
+
+def find_repeats(rows: DataFrame, length: int) -> DataFrame:
+    """Repeated passages in ``rows`` (``keyed_rows``): ``key`` and ``spans``, an
+    array of (start, end) in bytes, which may overlap, for the rows that have any.
+
+    Joined back to the same ``rows`` as a whole, the result lets Spark use one
+    shuffle of the texts for both joins."""
+    ship_package(rows.sparkSession)
     runs = materialize(
-        texts.where(F.length("text") >= length).mapInArrow(
-            _find_runs(length), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint"
-        )
+        rows.select("key", F.col("row.text").alias("text"))
+        .where(F.length("text") >= length)
+        .mapInArrow(_find_runs(length), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint")
     )
     run = ["anchor", "content", "n"]
+    all_kinds = runs.groupBy(*run).agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
+    repeated = (
+        all_kinds.groupBy("anchor")
+        .agg(F.count("*").alias("kinds"), F.count_if(F.col("copies") == 1).alias("alone"))
+        .where("kinds > 1 or alone = 0")
+    )
+    # anchors with different runs are compared, unless each of those repeats anyway
     kinds = materialize(
-        runs.groupBy(*run).agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
+        all_kinds.join(repeated, "anchor").select(
+            *run,
+            "copies",
+            "first",
+            F.expr("kinds > 1 and alone > 0").alias("mixed"),
+            (F.col("kinds") > MAX_RUNS).alias("hot"),
+        )
     )
     window_end = F.col("start") + F.col("n") - 1 + length
     equal = runs.join(kinds.where("copies > 1").select(*run), run).select("key", "start", window_end.alias("end"))
 
-    # anchors with different runs, unless each of those repeats anyway
-    mixed = (
-        kinds.groupBy("anchor")
-        .agg(F.count("*").alias("kinds"), F.count_if(F.col("copies") == 1).alias("alone"))
-        .where("kinds > 1 and alone > 0")
-        .select("anchor", (F.col("kinds") > MAX_RUNS).alias("hot"))
-    )
-    wanted = kinds.join(mixed, "anchor").groupBy("first.key").agg(
+    wanted = kinds.where("mixed").groupBy("first.key").agg(
         F.collect_list(F.struct(F.col("first.start").alias("start"), "n", "anchor", "hot")).alias("runs")
     )
-    parts = materialize(
-        texts.join(wanted, "key")
-        .select("key", "text", "runs")
+    parts = (
+        rows.join(wanted, "key")
+        .select("key", "row", "runs")
         .mapInArrow(_cut_runs(length), f"{_KEY}, anchor bigint, content bigint, start bigint, bytes binary")
     )
-    edges = (
+    found = equal.union(
         parts.where("bytes is not null")
         .select("key", "anchor", "start", "bytes")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_compare(length), f"{_KEY}, start bigint, end bigint")
     )
-    windows = parts.where("bytes is null").select("key", "anchor", "content", "start")
-    twice = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
-    single = windows.join(twice, ["anchor", "content"]).select("key", "start", (F.col("start") + length).alias("end"))
-    return (
-        equal.union(edges).union(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
+    if not kinds.where("mixed and hot").isEmpty():
+        windows = materialize(parts.where("bytes is null").select("key", "anchor", "content", "start"))
+        twice = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
+        found = found.union(
+            windows.join(twice, ["anchor", "content"]).select("key", "start", (F.col("start") + length).alias("end"))
+        )
+    return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -370,22 +385,23 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(ends, starts, strict=True))
 
 
-def _with_spans(docs: DataFrame, length: int, *columns) -> DataFrame:
-    rows = docs.select(*columns, row_key(F.col("doc_id"), F.col("text")).alias("key"), F.col("text").cast("binary").alias("bytes"))
-    return rows.join(find_repeats(docs, length), "key", "left")
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    rows = keyed_rows(docs)
+    return rows.join(find_repeats(rows, length), "key", "left").select("row", "spans")
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, counts, digests = [], [], [], []
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        row = batch.column("row")
+        for text, spans in zip(row.field("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             text, spans = text or b"", _merged(spans or [])
             sizes.append(len(text))
             removed.append(sum(e - s for s, e in spans))
             counts.append(len(spans))
             digests.append(hashlib.sha256(_without(text, spans)).hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.string())],
+            [row.field("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.string())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
         )
 
@@ -395,12 +411,8 @@ def summarize_repeats(docs: DataFrame, length: int) -> DataFrame:
     text), one row per row: bytes of the text, bytes removed, number of
     removed stretches and SHA-256 of the rest. A null text is empty."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        _with_spans(docs, length, "doc_id")
-        .select("doc_id", "bytes", "spans")
-        .mapInArrow(
-            _summarize, f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-        )
+    return _with_spans(docs.select("doc_id", "text"), length).mapInArrow(
+        _summarize, f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )
 
 
@@ -415,6 +427,6 @@ def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
             spans, lambda t, s: None if t is None else _without(t, _merged(list(s) if s is not None else [])).decode("utf-8", "ignore")
         )
 
-    rows = _with_spans(docs, length, F.struct("*").alias("row"))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut("bytes", "spans"))
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.when(F.col("spans").isNull(), F.col("row.text").cast("string")).otherwise(cut("row.text", "spans"))
+    rows = _with_spans(docs, length).select("row", text.alias("text"))
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
