@@ -195,8 +195,8 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``key`` (``row_key`` of
-    both), doc_id, ``print`` and ``component_id``, the smallest doc_id that
-    can be reached over links. Null, empty and blank texts share fingerprint
+    both), doc_id, ``print``, ``root``, a fingerprint that stands for the
+    component, and ``component_id``, the smallest doc_id in it. Null, empty and blank texts share fingerprint
     zero and so one component. Null doc_ids are grouped but never name one."""
     ship_package(docs.sparkSession)
     texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "doc_id", F.col("text").cast("binary"))
@@ -214,8 +214,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
         )
     )
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(names, "root").select("print", "component_id"), "print").select(
-        "key", "doc_id", "print", "component_id"
+    return prints.join(rooted.join(names, "root").select("print", "root", "component_id"), "print").select(
+        "key", "doc_id", "print", "root", "component_id"
     )
 
 
@@ -223,7 +223,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int =
     """One row of ``docs`` for each component of near-duplicates, the one with
     the smallest doc_id, with all its columns unchanged."""
     groups = near_duplicates(docs, shingle, radius)
-    chosen = groups.groupBy("component_id").agg(F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("key"))
+    first_row = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    chosen = groups.groupBy("root").agg(first_row.alias("key"))
     rows = docs.select(F.struct("*").alias("row"), row_key(F.col("doc_id"), F.col("text")).alias("key"))
     # rows that repeat as a whole share a key
     first = Window.partitionBy("key").orderBy("key")
