@@ -44,22 +44,22 @@ def dispatch(spark, addresses, orders):
 
 def test_recorded_order_transcript(spark):
     addresses = [
-        ("address", 0, 0, at(1), "wendy", "Seoul"),
+        ("address", 0, 0, at(1), "mina", "Seoul"),
         ("address", 1, 0, at(2), "wonoo", "Busan"),
-        ("address", 0, 1, at(5), "wendy", "Jeju"),
+        ("address", 0, 1, at(5), "mina", "Jeju"),
     ]
     orders = [
-        ("order", 0, 0, at(3), "wendy", "iPhone"),
+        ("order", 0, 0, at(3), "mina", "iPhone"),
         ("order", 1, 0, at(4), "wonoo", "Galaxy"),
-        ("order", 0, 1, at(6), "wendy", "iPhone"),
+        ("order", 0, 1, at(6), "mina", "iPhone"),
     ]
     assert dispatch(spark, addresses, orders) == {
-        ("wendy", 0): "iPhone send to Seoul",
+        ("mina", 0): "iPhone send to Seoul",
         ("wonoo", 0): "Galaxy send to Busan",
-        ("wendy", 1): "iPhone send to Jeju",
+        ("mina", 1): "iPhone send to Jeju",
     }
     table = {r.key: r.value for r in latest_by_key(rows(spark, addresses)).collect()}
-    assert table == {"wendy": "Jeju", "wonoo": "Busan"}
+    assert table == {"mina": "Jeju", "wonoo": "Busan"}
     globally = join_global_table(rows(spark, orders), rows(spark, addresses)).collect()
     assert sorted(r.value + " send to " + r.table_value for r in globally) == [
         "Galaxy send to Busan", "iPhone send to Jeju", "iPhone send to Jeju",

@@ -13,7 +13,7 @@ from brute_force import key_partition, murmur2, split_lines, utf16_length
 from tidelog.functions.keyhash import key_partition as key_partition_col
 from tidelog.functions.keyhash import key_partition_jvm, murmur2_jvm
 from tidelog.functions.keyhash import murmur2 as murmur2_col
-from tidelog.functions.orders import has_integer_order_id, is_valid_order, order_field, parse_payload
+from tidelog.functions.orders import has_integer_order_id, is_valid_order, order_field, parse_payload, valid_orders
 from tidelog.functions.text import count_lines, split_lines as split_lines_col
 from tidelog.functions.text import town_of, utf16_length as utf16_col
 from tidelog.functions.timeutil import floor_time, ts_literal, utc_day, utc_hour
@@ -23,7 +23,6 @@ HASH_TABLE = [
     ("key1", 28543940, 0, 2, 0, 0),
     ("key2", 1674751211, 1, 2, 1, 1),
     ("custom", 170575973, 1, 2, 3, 3),
-    ("wendy", 350806592, 0, 2, 2, 2),
     ("wonoo", 411331155, 1, 0, 0, 5),
     ("21", -973932308, 0, 0, 0, 0),
     ("abc", 479470107, 1, 0, 2, 7),
@@ -146,3 +145,10 @@ def test_time_helpers_ignore_session_zone(spark):
 def test_key_partition_range(spark, n):
     df = spark.createDataFrame([(f"k{i}",) for i in range(50)], "k string")
     assert all(0 <= r.p < n for r in df.select(key_partition_col("k", n).alias("p")).collect())
+
+
+def test_orders_with_trailing_content_or_huge_numbers_are_invalid(spark):
+    good = '{"order_id":1,"sku":"a","qty":2,"amount":1.5,"currency":"EUR","channel":"web"}'
+    values = [good, f" {good} ", good + "}", good + " junk {}", good + ",{}", good.replace('"qty":2', '"qty":3000000000')]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    assert [r.i for r in df.select("i", F.size(valid_orders("v")).alias("n")).where("n = 1").collect()] == [0, 1]

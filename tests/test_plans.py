@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from tidelog.plans import changelog, dispatch, offsets, profiles, records, routing, windows
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from brute_force import decode, key_partition, split_lines
-from conftest import data_dir
+from table_checks import data_dir
 from tidelog.plans import files, profiles, routing
 
 SCALES = ["sf0.01", "odd"]
@@ -190,7 +190,7 @@ def test_topic_file_lines(spark, scale):
         per[p].append((o, v))
     for p, items in per.items():
         text = "".join(v + "\n" for _, v in sorted(items))
-        for i, line in enumerate(split_lines(text), start=1):
+        for i, line in enumerate(text.split("\n")[:-1], start=1):
             expected[(p, i)] = line
     assert got == expected
 

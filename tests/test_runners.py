@@ -3,16 +3,16 @@ resumable runs (commits and file positions)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from brute_force import split_lines
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from tidelog.plans import changelog, dispatch, files, offsets, records, routing
-from tidelog.sources.sinks import read_current, write_version
+from tidelog.sources.sinks import merge_version, read_current, write_version
 
 SCALE = "odd"
 
@@ -81,7 +81,7 @@ def test_topic_files_hold_values_in_offset_order(spark, scratch):
     for part, lines in expected.items():
         (path,) = glob.glob(os.path.join(out, f"partition={part}", "*.txt"))
         with open(path, encoding="utf-8", newline="") as f:
-            got = split_lines(f.read())
+            got = f.read().split("\n")[:-1]
         assert got == [lines[i] for i in range(1, len(lines) + 1)]
     assert skipped.agg(F.sum("skipped")).first()[0] >= 0
 
@@ -162,3 +162,49 @@ def test_writers_refuse_an_existing_folder(spark, scratch):
     # scratch exists already: writing into it must fail rather than replace it
     with pytest.raises(Exception):
         files.write_topic_files(spark, data_dir(SCALE), scratch)
+
+
+def test_versions_on_a_uri_path(spark, scratch):
+    t = f"file://{scratch}/t"
+    write_version(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), t)
+    merge_version(spark, spark.createDataFrame([(2, "c")], "id int, v string"), t, ["id"])
+    assert {tuple(r) for r in read_current(spark, t).collect()} == {(1, "a"), (2, "c")}
+
+
+def test_produced_records_keep_their_values(spark, scratch):
+    base = data_dir(SCALE)
+    for name, placed in (("a", routing.place_pinned(spark, base)), ("b", routing.place_in_partition(spark, base))):
+        log = os.path.join(scratch, name)
+        routing.append_produced(placed, log, "purchase_orders")
+        got = spark.read.parquet(log).select("partition", "offset", "key", "value").toPandas()
+        assert_same_rows(got, placed.select("partition", "offset", "key", "value").toPandas())
+
+
+def test_rewritten_tables_keep_headers(spark, scratch):
+    base = data_dir(SCALE)
+    source = {(r.topic, r.partition, r.offset): r.headers for r in spark.read.parquet(f"{base}/records.parquet").collect()}
+    offsets.write_retained(spark, base, os.path.join(scratch, "retained"))
+    changelog.write_compacted_topic(spark, base, os.path.join(scratch, "compacted"))
+    for name in ("retained", "compacted"):
+        for r in read_current(spark, os.path.join(scratch, name)).collect():
+            assert r.headers == source[r.topic, r.partition, r.offset]
+
+
+def test_rotated_file_is_read_again_as_it_grows(spark, scratch):
+    # made-up states of one landing file, whose stored position lies beyond its new end
+    path = "landing/h/app-00-00000.log"
+
+    def run(lines: int, day: int) -> list[str]:
+        content = "".join(f"{day}-{i}\n" for i in range(lines)).encode()
+        spark.createDataFrame(
+            [(path, dt.datetime(2025, 3, day), len(content), bytearray(content))],
+            "path string, modification_time timestamp, length long, content binary",
+        ).write.mode("overwrite").parquet(f"{scratch}/landed_files.parquet")
+        return [r.value for r in files.run_file_source(spark, scratch, f"{scratch}/work").orderBy("position").collect()]
+
+    spark.createDataFrame(
+        [("landing-tail", path, 500, dt.datetime(2025, 3, 1))],
+        "connector string, filename string, position long, stored_ts timestamp",
+    ).write.parquet(f"{scratch}/source_positions.parquet")
+    assert run(10, 2) == []
+    assert run(12, 3) == ["3-10", "3-11"]

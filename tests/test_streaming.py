@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pytest
 
 from brute_force import decode, split_lines
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from streaming_inputs import by_offset_modulo, by_time, split_table
 from tidelog.plans import changelog, dispatch, records, streams, windows
 from tidelog.session import run_folder

@@ -36,9 +36,11 @@ def _col(c: Column | str) -> Column:
 def parse_payload(value: Column | str) -> Column:
     """The payload as a VARIANT, or null when it is not one whole JSON object."""
     text = trim_space(_col(value))
-    parsed = F.try_parse_json(text)
-    whole_object = text.startswith("{") & text.endswith("}")
-    return F.when(whole_object, parsed)
+    # the parser ignores what follows a value, but not inside a list
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("v"))
+    alone = F.filter(listed, lambda v: F.try_variant_get(v, "$[1]", "variant").isNull())
+    payload = F.get(F.transform(alone, lambda v: F.try_variant_get(v, "$[0]", "variant")), F.lit(0))
+    return F.when(text.startswith("{") & text.endswith("}"), payload)
 
 
 def valid_orders(value: Column | str) -> Column:
@@ -83,14 +85,15 @@ def is_valid_order(payload: Column) -> Column:
     """True when the parsed payload has every order field with its type."""
     cond = payload.isNotNull() & F.schema_of_variant(payload).startswith("OBJECT")
     for name, kind, _ in ORDER_FIELDS:
-        cond = cond & F.coalesce(_has_type(payload, name, kind), F.lit(False))
+        # a number too large for its column makes the order invalid
+        cond = cond & F.coalesce(_has_type(payload, name, kind), F.lit(False)) & order_field(payload, name).isNotNull()
     return F.coalesce(cond, F.lit(False))
 
 
 def order_field(payload: Column, name: str) -> Column:
     """One order field of a valid payload, with its Spark type."""
     spark_type = {n: t for n, _, t in ORDER_FIELDS}[name]
-    return F.variant_get(payload, f"$.{name}", spark_type)
+    return F.try_variant_get(payload, f"$.{name}", spark_type)
 
 
 def has_integer_order_id(payload: Column) -> Column:

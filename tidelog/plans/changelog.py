@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.timeutil import ts_literal
 from tidelog.operators.changelog import compact, latest_by_key, table_as_of, validity_history
-from tidelog.operators.records import distinct_records, select_topics
+from tidelog.operators.records import IDENTITY, distinct_records, select_topics
 from tidelog.sources.tables import read_table
 
 ADDRESSES = "ship_addresses"
@@ -109,4 +109,6 @@ def write_compacted_topic(spark: SparkSession, base_dir: str, table_dir: str) ->
     the old one for readers."""
     from tidelog.sources.sinks import write_version
 
-    return write_version(compact_topic(spark, base_dir), table_dir, partition_by=["topic"])
+    headers = distinct_records(read_table(spark, base_dir, "records"), "headers")
+    full = compact_topic(spark, base_dir).join(headers, IDENTITY)
+    return write_version(full, table_dir, partition_by=["topic"])

@@ -448,7 +448,9 @@ SELECT r.* FROM r JOIN s ON s.topic = r.topic AND s."partition" = r."partition"
 """
 
 
-def apply_retention(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = RETENTION_AS_OF) -> DataFrame:
+def retained_records(
+    spark: SparkSession, base_dir: str, as_of: str | dt.datetime = RETENTION_AS_OF, headers: bool = False
+) -> DataFrame:
     """The log after time retention and delete requests: records of
     ``delete``-policy topics older than their retention are gone, as are
     records below the highest requested cutoff of their partition (the
@@ -462,7 +464,8 @@ def apply_retention(spark: SparkSession, base_dir: str, as_of: str | dt.datetime
         "topic", (micros(t) - F.col("retention_ms") * 1000).alias("_min_us")
     )
     cutoffs = deletions.groupBy(*PARTITION).agg(F.max("before_offset").alias("_cutoff"))
-    d = distinct_records(records, "timestamp", "key", "value")
+    more = ["headers"] if headers else []
+    d = distinct_records(records, "timestamp", "key", "value", *more)
     kept = (
         d.join(F.broadcast(horizon), "topic", "left")
         .join(cutoffs, PARTITION, "left")
@@ -471,7 +474,12 @@ def apply_retention(spark: SparkSession, base_dir: str, as_of: str | dt.datetime
             & (F.col("_cutoff").isNull() | (F.col("offset") >= F.col("_cutoff")))
         )
     )
-    return kept.select("topic", "partition", "offset", "key", "value", "timestamp")
+    return kept.select("topic", "partition", "offset", "key", "value", "timestamp", *more)
+
+
+def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that survive (:func:`retained_records`), without headers."""
+    return retained_records(spark, base_dir)
 
 
 APPLY_RETENTION_SQL = """
@@ -488,7 +496,7 @@ def write_retained(spark: SparkSession, base_dir: str, table_dir: str) -> str:
     """Store the records table as retention and delete requests leave it."""
     from tidelog.sources.sinks import write_version
 
-    return write_version(apply_retention(spark, base_dir), table_dir, partition_by=["topic"])
+    return write_version(retained_records(spark, base_dir, headers=True), table_dir, partition_by=["topic"])
 
 
 def append_reset_commits(

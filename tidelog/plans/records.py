@@ -239,10 +239,10 @@ def append_routed(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame
     from tidelog.sources.sinks import append_to_log
 
     records = select_topics(read_table(spark, base_dir, "records"), LOG)
-    distinct = distinct_records(records, "timestamp", "key", "value")
+    distinct = distinct_records(records, "timestamp", "key", "value", "headers")
     rules = [(F.col("value").startswith(prefix), topic) for prefix, topic in LOG_ROUTES]
     routed = route_by_value(distinct, rules, LOG_DEFAULT_ROUTE).select(
-        F.col("target_topic").alias("topic"), "partition", "key", "value", "timestamp",
+        F.col("target_topic").alias("topic"), "partition", "key", "value", "timestamp", "headers",
         F.col("offset").alias("src_offset"),
     )
     return append_to_log(spark, routed, log_dir, ["src_offset"])

@@ -17,6 +17,7 @@ from tidelog.operators.partitioning import (
 from tidelog.operators.records import distinct_records, select_topics
 from tidelog.operators.scan import number_rows
 from tidelog.session import materialize
+from tidelog.schemas import HEADER_TYPE
 from tidelog.sources.tables import read_table
 
 ORDERS = "purchase_orders"
@@ -142,9 +143,7 @@ def produce_keyed(spark: SparkSession, base_dir: str, topic: str = ORDERS, day:
     )
 
 
-def produce_pinned(
-    spark: SparkSession, base_dir: str, topic: str = ORDERS, day: str = PRODUCE_DAY
-) -> DataFrame:
+def place_pinned(spark: SparkSession, base_dir: str, topic: str = ORDERS, day: str = PRODUCE_DAY) -> DataFrame:
     """The custom-partitioner producer: pinned keys to their partition, the
     rest by key hash; null keys are rejected (see :func:`rejected_null_keys`)."""
     records = _records(spark, base_dir)
@@ -152,8 +151,13 @@ def produce_pinned(
     n = existing.select((F.max("partition") + 1).cast("long")).scalar()
     batch = _day_batch(records, topic, day).where(F.col("key").isNotNull())
     routed = batch.withColumn("partition", pinned_partition(F.col("key"), n, PINNED_KEYS))
-    appended = append_offsets(routed, existing.select("partition", "offset"), ["src_partition", "src_offset"])
-    return appended.select("src_partition", "src_offset", "key", "partition", "offset")
+    return append_offsets(routed, existing.select("partition", "offset"), ["src_partition", "src_offset"])
+
+
+def produce_pinned(spark: SparkSession, base_dir: str, topic: str = ORDERS, day: str = PRODUCE_DAY) -> DataFrame:
+    """Where :func:`place_pinned` puts each record."""
+    placed = place_pinned(spark, base_dir, topic, day)
+    return placed.select("src_partition", "src_offset", "key", "partition", "offset")
 
 
 def rejected_null_keys(spark: SparkSession, base_dir: str, topic: str = ORDERS, day: str = PRODUCE_DAY) -> DataFrame:
@@ -162,7 +166,7 @@ def rejected_null_keys(spark: SparkSession, base_dir: str, topic: str = ORDERS,
     return batch.where(F.col("key").isNull()).select("src_partition", "src_offset", "value")
 
 
-def produce_to_partition(
+def place_in_partition(
     spark: SparkSession, base_dir: str, target: int = 0, topic: str = ORDERS, day: str = PRODUCE_DAY
 ) -> DataFrame:
     """The explicit-partition producer: every record to partition ``target``,
@@ -172,8 +176,15 @@ def produce_to_partition(
     n = existing.select((F.max("partition") + 1).cast("long")).scalar()
     batch = _day_batch(records, topic, day)
     routed = batch.withColumn("partition", explicit_partition(target, n))
-    appended = append_offsets(routed, existing.select("partition", "offset"), ["src_partition", "src_offset"])
-    return appended.select("src_partition", "src_offset", "key", "partition", "offset")
+    return append_offsets(routed, existing.select("partition", "offset"), ["src_partition", "src_offset"])
+
+
+def produce_to_partition(
+    spark: SparkSession, base_dir: str, target: int = 0, topic: str = ORDERS, day: str = PRODUCE_DAY
+) -> DataFrame:
+    """Where :func:`place_in_partition` puts each record."""
+    placed = place_in_partition(spark, base_dir, target, topic, day)
+    return placed.select("src_partition", "src_offset", "key", "partition", "offset")
 
 
 def write_partitioned_by_key(spark: SparkSession, base_dir: str, out_dir: str) -> None:
@@ -190,28 +201,29 @@ def write_resharded(spark: SparkSession, base_dir: str, table_dir: str) -> str:
     from tidelog.sources.sinks import write_version
 
     resharded = repartition_records(spark, base_dir)
-    records = distinct_records(select_topics(_records(spark, base_dir), ORDERS), "timestamp", "value")
+    records = distinct_records(select_topics(_records(spark, base_dir), ORDERS), "timestamp", "value", "headers")
     full = resharded.join(records, ["partition", "offset"]).select(
         F.lit(ORDERS).alias("topic"),
         F.col("new_partition").alias("partition"),
         F.col("new_offset").alias("offset"),
-        "timestamp", "key", "value",
+        "timestamp", "key", "value", "headers",
     )
     return write_version(full, table_dir, partition_by=["partition"])
 
 
 def append_produced(produced: DataFrame, log_dir: str, topic: str) -> None:
     """Append records a producer job placed (``partition``, ``offset``,
-    ``key``, ``value``) to ``topic`` of a log folder. The write either
-    completes or leaves nothing, so a failed append fails the job."""
-    cols = produced.columns
+    ``value`` and, unless they are keyless, ``key``) to ``topic`` of a log
+    folder. The write either completes or leaves nothing, so a failed append
+    fails the job."""
     out = produced.select(
         F.lit(topic).alias("topic"),
         "partition",
         "offset",
         F.current_timestamp().alias("timestamp"),
-        (F.col("key") if "key" in cols else F.lit(None).cast("string")).alias("key"),
-        (F.col("value") if "value" in cols else F.lit(None).cast("string")).alias("value"),
+        (F.col("key") if "key" in produced.columns else F.lit(None).cast("string")).alias("key"),
+        "value",
+        F.lit(None).cast(HEADER_TYPE).alias("headers"),
     )
     out.write.mode("append").partitionBy("topic").parquet(log_dir)
 

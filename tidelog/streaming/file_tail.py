@@ -13,6 +13,7 @@ terminator has arrived.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,7 +41,8 @@ STATE_SCHEMA = T.StructType(
         T.StructField("rotated", T.BooleanType()),
     ]
 )
-CR, LF = 0x0D, 0x0A
+LF = 0x0A
+LINE_END = re.compile(rb"\r\n?|\n")
 
 
 def complete_lines(data: bytes, start: int, pending_cr: bool) -> tuple[list[bytes], int, bool]:
@@ -56,23 +58,10 @@ def complete_lines(data: bytes, start: int, pending_cr: bool) -> tuple[list[byte
             i += 1
         pending_cr = False
     lines = []
-    n = len(data)
-    while i < n:
-        cr = data.find(b"\r", i)
-        lf = data.find(b"\n", i)
-        ends = [p for p in (cr, lf) if p >= 0]
-        if not ends:
-            break
-        j = min(ends)
-        lines.append(data[i:j])
-        if data[j] == CR:
-            if j + 1 < n:
-                i = j + 2 if data[j + 1] == LF else j + 1
-            else:
-                i = j + 1
-                pending_cr = True
-        else:
-            i = j + 1
+    for end in LINE_END.finditer(data, i):
+        lines.append(data[i : end.start()])
+        i = end.end()
+        pending_cr = i == len(data) and end[0] == b"\r"
     return lines, i, pending_cr
 
 
