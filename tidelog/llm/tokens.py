@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
 from tidelog.llm.lexicon import Lexicon, build_lexicon
-from tidelog.session import ship_package
+from tidelog.session import materialize, ship_package
 
 #: Words in the automaton.
 LEXICON_WORDS = 200_000
@@ -188,11 +188,20 @@ def _encode(definition, lexicon_name: str):
     return run
 
 
-def frequent_words(docs: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent words of letters in all of ``docs`` (text)."""
+def frequent_words(docs: DataFrame, most: int) -> list[str]:
+    """The most frequent words of letters in all of ``docs`` (text), ``most``
+    at most. Words are taken by levels of frequency, so that no task sends
+    more than its share of them to the driver."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [r["word"] for r in top.select("word").collect()]
+    level = F.floor(F.log2("count") * 8).alias("level")
+    counts = materialize(words.groupBy("word").count().where(F.col("count") > 1).select("word", level))
+    chosen, least = 0, None
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # a few hundred levels
+        chosen += row["count"]
+        if chosen > most:
+            break
+        least = row["level"]
+    return [] if least is None else [r["word"] for r in counts.where(F.col("level") >= least).select("word").collect()]
 
 
 def digest_tokens(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:

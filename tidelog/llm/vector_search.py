@@ -224,12 +224,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         ).where("vec_id is not null and codes is not null")
     )
     square = F.aggregate("codes", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    width, longest = rows.agg(F.max(F.size("codes")), F.max(square)).first()
+    width, longest, count = rows.agg(F.max(F.size("codes")), F.max(square), F.count("*")).first()
     schema = "query_id bigint, rank int, vec_id bigint, score bigint"
     if width is None:
         return spark.createDataFrame([], schema)
     width = max(1, width)
-    sample = rows.orderBy(F.xxhash64("row")).limit(SAMPLE).select("codes").toArrow().column(0).combine_chunks()
+    # about SAMPLE rows, chosen by a hash
+    chosen = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / count)
+    sample = rows.where(chosen).select("codes").toArrow().column(0).combine_chunks()
     pivots = spark.sparkContext.broadcast(Pivots(_matrix(sample, width), longest, PIVOTS))
     filed = materialize(
         rows.mapInArrow(
