@@ -35,7 +35,7 @@ BLOCK = 1 << 20
 #: Anchors with more different runs than this are counted window by window.
 MAX_RUNS = 4096
 #: Bytes put into one suffix array, unless a single anchor needs more.
-ARRAY_BYTES = 1 << 21
+ARRAY_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POSITION = np.uint64((1 << 20) - 1)
