@@ -59,6 +59,23 @@ def test_file_source_resumes(spark, scratch):
     assert log.select("topic", "partition", "offset").distinct().count() == log.count()
 
 
+@pytest.mark.parametrize("step", ["_append_lines", "_store_positions"])
+def test_file_source_completes_a_stopped_run(spark, scratch, monkeypatch, step):
+    base = data_dir(SCALE)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            files.run_file_source(spark, base, scratch)
+    assert files.run_file_source(spark, base, scratch).count() == 0
+    log = spark.read.parquet(os.path.join(scratch, "log"))
+    expected = [r.value for r in files.new_landed_lines(spark, base).collect()]
+    assert sorted(r.value for r in log.collect()) == sorted(expected)
+
+
 def test_file_relay_writes_every_line_once(spark, scratch):
     base = data_dir(SCALE)
     out = files.run_file_relay(spark, base, scratch)

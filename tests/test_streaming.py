@@ -3,17 +3,20 @@ batch jobs over the same tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
 import duckdb
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import decode, split_lines
 from table_checks import assert_same_rows, data_dir
 from streaming_inputs import by_offset_modulo, by_time, split_table
 from tidelog.plans import changelog, dispatch, records, streams, windows
+from tidelog.schemas import HEADER_TYPE
 from tidelog.session import run_folder
 from tidelog.sources.tables import read_table_stream
 from tidelog.streaming import jobs
@@ -217,3 +220,21 @@ def test_salted_dispatch_join_equals_batch(spark, scratch):
 def test_streams_on_odd_tables(spark, stream_job, batch_job):
     base = data_dir("odd")
     assert_same_rows(stream_job(spark, base).toPandas(), batch_job(spark, base).toPandas())
+
+
+def test_orders_see_the_address_current_when_they_arrive(spark, tmp_path):
+    def at(day):
+        return dt.datetime(2025, 3, day)
+
+    rows = [
+        ("ship_addresses", 0, 0, at(1), "k", "old town"),
+        ("purchase_orders", 0, 0, at(2), "k", "first"),
+        ("ship_addresses", 0, 1, at(12), "k", "new town"),
+        ("purchase_orders", 0, 1, at(10), "k", "second"),
+        ("ship_addresses", 0, 2, at(20), "k", None),
+        ("purchase_orders", 0, 2, at(21), "k", "third"),
+    ]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key string, value string")
+    log.withColumn("headers", F.lit(None).cast(HEADER_TYPE)).write.parquet(f"{tmp_path}/records.parquet")
+    found = streams.refreshed_dispatch_job(spark, str(tmp_path))
+    assert sorted(r.value for r in found.collect()) == ["first send to old town", "second send to new town"]

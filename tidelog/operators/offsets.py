@@ -122,7 +122,9 @@ def offsets_below(
     others = [c for c in identity if c not in PARTITION]
     pid = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
     pid_type = p.select(pid.alias("x")).schema["x"].dataType
-    stream = d.select(
+    # only ranges that hold a point need sorting
+    near = d.join(p.select(*PARTITION, "_ob").distinct(), [*PARTITION, "_ob"], "left_semi")
+    stream = near.select(
         *PARTITION, "_ob", F.col("offset").alias("_o"), F.lit(1).alias("_stored"), F.lit(None).cast(pid_type).alias("_pid")
     ).unionByName(
         p.select(*PARTITION, "_ob", F.col(at).alias("_o"), F.lit(0).alias("_stored"), pid.alias("_pid"))

@@ -125,7 +125,7 @@ def lag_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     or the partition's first offset when there is none yet.
     """
     records = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
-    commits = distinct_commits(_commits(spark, base_dir))
+    commits = materialize(distinct_commits(_commits(spark, base_dir)))
     firsts = records.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
     looked = asof_join(
         commits,
@@ -185,11 +185,14 @@ def reprocessed_records(spark: SparkSession, base_dir: str) -> DataFrame:
         "_prior_max",
         inclusive=False,
     )
-    rewinds = scanned.where(F.col("committed_offset") < F.col("_prior_max")).select(
-        *GROUP_PARTITION,
-        "commit_ts",
-        F.col("committed_offset").alias("from_offset"),
-        F.col("_prior_max").alias("to_offset"),
+    # a few rows, read three times below
+    rewinds = materialize(
+        scanned.where(F.col("committed_offset") < F.col("_prior_max")).select(
+            *GROUP_PARTITION,
+            "commit_ts",
+            F.col("committed_offset").alias("from_offset"),
+            F.col("_prior_max").alias("to_offset"),
+        )
     )
     offsets = _records(spark, base_dir).select("topic", "partition", "offset")
     ident = [*GROUP_PARTITION, "commit_ts", "from_offset"]
@@ -569,7 +572,7 @@ def consumer_lag_hourly(
     """
     s, e = ts_literal(start), ts_literal(end)
     records = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
-    commits = distinct_commits(_commits(spark, base_dir))
+    commits = materialize(distinct_commits(_commits(spark, base_dir)))
     firsts = records.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
     group_topics = commits.select("group_id", "topic").distinct()
     grid = materialize(
