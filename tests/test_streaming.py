@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import decode, split_lines
-from table_checks import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir, duck
 from streaming_inputs import by_offset_modulo, by_time, split_table
+from tidelog.functions.text import town_topic
 from tidelog.plans import changelog, dispatch, records, streams, windows
 from tidelog.schemas import HEADER_TYPE
 from tidelog.session import run_folder
@@ -48,6 +49,20 @@ def test_dispatch_join_in_time_order(spark, scratch):
     assert_same_rows(got, dispatch.order_dispatch_join(spark, data_dir(SCALE)).toPandas())
 
 
+def test_dispatch_by_town_in_time_order(spark, scratch):
+    base = _split_records(scratch, by_time(4), 4)
+    folder = run_folder(spark, "dispatch-towns")
+    src = read_table_stream(spark, base, "records", 1)
+    jobs.start_dispatch_by_town(src, f"{folder}/out", f"{folder}/ck", salts=4).awaitTermination()
+    got = read_upserted(spark, f"{folder}/out/dispatches", ["order_partition", "order_offset"], deleted="deleted")
+    expected = duck(data_dir(SCALE)).execute(dispatch.ORDER_DISPATCH_TOWNS_SQL).df()
+    assert_same_rows(got.select(*expected.columns).toPandas(), expected)
+    # every dispatch stands in its town's topic, under the order's key
+    sent = spark.read.parquet(f"{folder}/out/topics").select("topic", "key", "value")
+    wanted = got.select(town_topic("town").alias("topic"), "key", "value")
+    assert wanted.join(sent, ["topic", "key", "value"], "left_anti").count() == 0
+
+
 def test_dispatch_join_arbitrary_split_with_covering_grace(spark, scratch):
     base = _split_records(scratch, by_offset_modulo(4), 4)
     got = streams.dispatch_join_job(spark, base, max_files_per_trigger=1, grace="60 days").toPandas()

@@ -87,3 +87,8 @@ def town_of(address: Column | str) -> Column:
     without_postcode = trim_space(F.regexp_replace(tail, r"\S+$", ""))
     town = F.upper(without_postcode)
     return F.when(a.contains(",") & (town != ""), town).otherwise(F.lit("UNKNOWN"))
+
+
+def town_topic(town: Column | str) -> Column:
+    """Name of the topic that takes the dispatch records of a town."""
+    return F.concat(F.lit("order_dispatch."), F.regexp_replace(F.lower(_col(town)), r"\s+", "_"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.timeutil import MICROS_PER_HOUR, micros, ts_literal, utc_hour
@@ -117,15 +117,11 @@ SELECT * FROM p WHERE problem IS NOT NULL
 """
 
 
-def lag_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lag of every group partition at each of its commits.
-
-    The end of the log at a commit is 1 + the largest offset whose record
-    time is at or before the commit (record time stands in for append time),
-    or the partition's first offset when there is none yet.
-    """
-    records = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
-    commits = materialize(distinct_commits(_commits(spark, base_dir)))
+def log_end_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """``commits`` with ``end_at_commit``, the end of the log at each: 1 + the
+    largest offset whose record time is at or before the commit (record time
+    stands in for append time), or the partition's first offset when there is
+    none yet. Null where the partition has no records."""
     firsts = records.groupBy(*PARTITION).agg(F.min("offset").alias("_first"))
     looked = asof_join(
         commits,
@@ -141,15 +137,15 @@ def lag_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
         prune_right=True,
     )
     end = F.coalesce(F.col("_m.offset") + 1, F.col("_first"))
-    return (
-        looked.join(firsts, PARTITION, "left")
-        .withColumn("end_at_commit", end)
-        .select(
-            *COMMIT_IDENTITY,
-            "end_at_commit",
-            (F.col("end_at_commit") - F.col("committed_offset")).alias("lag"),
-        )
-    )
+    return looked.join(firsts, PARTITION, "left").select(*COMMIT_IDENTITY, end.alias("end_at_commit"))
+
+
+def lag_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag of every group partition at each of its commits
+    (:func:`log_end_at_commits`)."""
+    records = _records(spark, base_dir).select("topic", "partition", "offset", "timestamp")
+    commits = materialize(distinct_commits(_commits(spark, base_dir)))
+    return log_end_at_commits(commits, records).withColumn("lag", F.col("end_at_commit") - F.col("committed_offset"))
 
 
 LAG_TIMELINE_SQL = """
@@ -274,9 +270,10 @@ FROM records GROUP BY ALL
 """
 
 
-def reset_commits(positions: DataFrame, group_id: str, commit_ts: str | dt.datetime) -> DataFrame:
-    """Commit rows that move ``group_id`` to ``positions`` (topic, partition,
-    offset), ready to append to the commits table."""
+def reset_commits(positions: DataFrame, group_id: str | Column, commit_ts: str | dt.datetime) -> DataFrame:
+    """Commit rows that move ``group_id`` (a name, or a column of names) to
+    ``positions`` (topic, partition, offset), ready to append to the commits
+    table."""
     return positions.select(
         F.lit(group_id).alias("group_id"),
         "topic",

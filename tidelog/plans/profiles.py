@@ -261,3 +261,30 @@ SELECT topic, "partition", to_timestamp(floor(epoch_ms("timestamp") / 3600000) *
        coalesce(sum(octet_length(encode(value))), 0) + coalesce(sum(octet_length(encode(key))), 0) AS bytes
 FROM r GROUP BY ALL
 """
+
+
+#: A word of ASCII letters and digits that holds a digit.
+NUMBERED_WORD = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+
+
+def error_pattern_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error lines of the log grouped by what stays the same in them: the first
+    line of each, with ``#`` for every word that holds a digit. Per pattern: its
+    records, distinct keys, and first and last time."""
+    errors = select_topics(read_table(spark, base_dir, "records"), "app_events").where(F.col("value").startswith("ERROR"))
+    pattern = F.regexp_replace(F.substring_index("value", "\n", 1), NUMBERED_WORD, "#")
+    return distinct_records(errors, pattern.alias("pattern"), "key", "timestamp").groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("key").alias("keys"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
+ERROR_PATTERN_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT "partition", "offset", "timestamp", key, value FROM records
+           WHERE topic = 'app_events' AND starts_with(value, 'ERROR'))
+SELECT regexp_replace(split_part(value, chr(10), 1), '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g') AS pattern,
+       count(*) AS records, count(DISTINCT key) AS keys, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM e GROUP BY ALL
+"""

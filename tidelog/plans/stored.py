@@ -9,8 +9,9 @@ themselves take any folder; use them directly to keep a table or a log going.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidelog.plans import changelog, dispatch, files, offsets, records, routing
+from tidelog.plans import changelog, corrections, dispatch, files, groups, offsets, records, routing
 from tidelog.session import materialize, run_folder
 from tidelog.sources.sinks import read_current
 
@@ -80,6 +81,27 @@ def dispatch_console_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return dispatch.dispatch_console_view(spark, base_dir)
 
 
+def dispatch_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders sent to a wrong address; those with an address due are sent again."""
+    found = materialize(corrections.dispatch_corrections(spark, base_dir))
+    corrections.append_corrections(spark, found, f"{run_folder(spark, 'corrections')}/log")
+    return found.select(
+        F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "key", "address_sent", "address_due"
+    )
+
+
+def safe_delete_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plan, also written as requests to delete records."""
+    plan = materialize(groups.safe_delete_plan(spark, base_dir))
+    groups.write_delete_requests(plan, f"{run_folder(spark, 'delete-plan')}/record_deletions")
+    return plan
+
+
+def mirror_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies the log with new offsets and moves every group to the copy."""
+    return groups.write_mirror(spark, base_dir, run_folder(spark, "mirror"))
+
+
 def console_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the console export as text."""
     records.write_console_export(spark, base_dir, f"{run_folder(spark, 'console-export')}/text")

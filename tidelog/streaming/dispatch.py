@@ -34,6 +34,7 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("key", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("value", T.StringType()),
+        T.StructField("address", T.StringType()),
         T.StructField("deleted", T.BooleanType()),
     ]
 )
@@ -45,11 +46,11 @@ SEPARATOR = " send to "
 
 def _emit_rows(key: str, rows: list[tuple]) -> pd.DataFrame:
     frame = pd.DataFrame(
-        rows, columns=["order_partition", "order_offset", "key", "_us", "value", "deleted"]
+        rows, columns=["order_partition", "order_offset", "key", "_us", "value", "address", "deleted"]
     )
     frame["key"] = key
     frame["timestamp"] = pd.to_datetime(frame["_us"], unit="us", utc=True)
-    return frame[["order_partition", "order_offset", "key", "timestamp", "value", "deleted"]].astype(
+    return frame[["order_partition", "order_offset", "key", "timestamp", "value", "address", "deleted"]].astype(
         {"order_partition": "int32", "order_offset": "int64", "deleted": "bool"}
     )
 
@@ -103,9 +104,9 @@ def _dispatch_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         if signature == emitted:
             continue
         if live:
-            out.append((part, off, customer, us, value + SEPARATOR + match[3], False))
+            out.append((part, off, customer, us, value + SEPARATOR + match[3], match[3], False))
         elif emitted is not None:
-            out.append((part, off, customer, us, None, True))
+            out.append((part, off, customer, us, None, None, True))
         orders[k][4] = signature
 
     # Orders behind the watermark are final; keep the newest address older
@@ -134,8 +135,8 @@ def dispatch_stream(
     """The dispatch join over a record stream holding both topics.
 
     Returns a stream of dispatch changes: ``order_partition``,
-    ``order_offset``, ``key``, ``timestamp``, ``value`` and ``deleted``
-    (true when an earlier dispatch row of that order is withdrawn). The
+    ``order_offset``, ``key``, ``timestamp``, ``value``, ``address`` (the one
+    used) and ``deleted`` (true when an earlier dispatch row of that order is withdrawn). The
     watermark ``grace`` must cover the disorder between the two topics.
     """
     keyed = records.where(F.col("key").isNotNull())

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store one micro-batch under its batch id, replacing an earlier attempt."""
-    batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+    batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
 
 def batch_writer(
