@@ -96,7 +96,8 @@ def producer_retries(
     """Records stored again by a producer retry, each pointed at its original.
 
     Records sharing ``same_send`` exactly are one send; the smallest offset is
-    the original. Returns the repeats with ``first_offset`` and ``delay_ms``.
+    the original. Returns the repeats with their ``timestamp``, ``first_offset``
+    and ``delay_ms``.
     """
     group = list(same_send)
     first = records.groupBy(*group).agg(
@@ -106,6 +107,7 @@ def producer_retries(
     return joined.select(
         *group,
         "offset",
+        "timestamp",
         F.col("_first.offset").alias("first_offset"),
         (
             F.floor((F.unix_micros("timestamp") - F.unix_micros(F.col("_first.timestamp"))) / 1000)

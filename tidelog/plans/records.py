@@ -268,8 +268,7 @@ def retry_storm_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
     orders = distinct_records(orders, "timestamp", "key", "value")
-    repeats = producer_retries(orders).join(orders.select("partition", "offset", "timestamp"), ["partition", "offset"])
-    return repeats.groupBy("key", utc_hour("timestamp").alias("hour_start")).agg(
+    return producer_retries(orders).groupBy("key", utc_hour("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("repeats"), F.max("delay_ms").alias("max_delay_ms")
     )
 
