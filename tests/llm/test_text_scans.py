@@ -121,3 +121,16 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
         rows.append((i, " ".join(w + "###" for w in words) if i % 20 == 0 else " ".join(words), "en", "s"))
     judged = quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(0, 600, 20))
+
+
+def test_sources_of_nearly_half_junk_keep_only_ordinary_texts(spark):
+    import random
+
+    # made-up texts; two in five hold symbols at every word
+    rng = random.Random(5)
+    rows = []
+    for i in range(1000):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(60, 200))]
+        rows.append((i, " ".join(w + "###" for w in words) if i % 5 < 2 else " ".join(words), "en", "s"))
+    judged = quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {i for i in range(1000) if i % 5 < 2}

@@ -28,7 +28,7 @@ MAX_REPEAT_PERCENT = 50
 #: Smaller groups of a language and source are judged with the rest of their language.
 MIN_GROUP = 200
 #: Share of a group that its estimate rests on; the others may be outliers.
-MAJORITY = 0.75
+MAJORITY = 0.5
 #: Concentration steps; each lowers the determinant, and a few suffice.
 STEPS = 4
 #: Texts this many times the limit of a normal distribution away are rejected.
