@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from odd_texts import odd_documents, odd_texts
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tidelog.llm import language, packing, page_text, tokens, vector_search
 from tidelog.llm.lexicon import Lexicon, build_lexicon
@@ -30,8 +31,6 @@ def test_lexicon_shares_endings():
 
 @needs_vocabulary
 def test_tokens_equal_those_of_the_library(spark):
-    from tokenizers import Tokenizer
-
     library = Tokenizer.from_file(VOCABULARY)
     rng = random.Random(2)
     letters = list("abcdeéÀ '’sSt\n\t0129½!#.<|>漢Σσς́\xa0\x1f🙂ſK")
@@ -46,18 +45,54 @@ def test_tokens_equal_those_of_the_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
-def test_packing_holds_every_character_once(spark):
+@pytest.fixture()
+def small_vocabulary(scratch):
+    """A vocabulary file of single bytes and a few made-up merges."""
+    letters = tokens.byte_symbols()
+    merges = [("t", "h"), ("th", "e</w>"), ("i", "n"), ("in", "g</w>"), ("a", "b"), ("ab", "ab"), ("abab", "abab")]
+    entries = [*letters, *(x + "</w>" for x in letters), *(a + b for a, b in merges)]
+    word = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    library = Tokenizer(models.BPE({t: i for i, t in enumerate(entries)}, merges, end_of_word_suffix="</w>"))
+    library.normalizer = normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    )
+    library.pre_tokenizer = pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.Split(Regex(word), "removed", invert=True),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ]
+    )
+    path = os.path.join(scratch, "vocabulary.json")
+    library.save(path)
+    return path
+
+
+def test_sequences_fit_their_capacity_in_tokens(spark, small_vocabulary):
+    library = Tokenizer.from_file(small_vocabulary)
+    # made-up texts; some have runs without a space that no sequence holds
+    texts = [*odd_texts(), "the thing " * 300, "ab" * 2000 + "\n the", "  漢字é" * 90 + "漢e\u0301🙂" * 200, "12 #!x's\t" * 99]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    pieces: dict[int, list] = {}
+    for row in packing.pack_texts(docs, small_vocabulary, (64, 256)).collect():
+        sizes = [len(library.encode(t, add_special_tokens=False).ids) + 1 for t in row.texts]
+        assert row.n_tokens == sum(sizes) <= row.capacity
+        for doc_id, start, text in zip(row.doc_ids, row.starts, row.texts, strict=True):
+            pieces.setdefault(doc_id, []).append((start, text))
+    assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_packing_holds_every_character_once(spark, small_vocabulary):
     docs = odd_documents(spark).withColumn("doc_id", F.monotonically_increasing_id())
     docs = spark.createDataFrame(docs.select("doc_id", "text").collect(), "doc_id long, text string")
     pieces: dict[int, list] = {}
-    for row in packing.pack_texts(docs, (64, 256, 1024)).collect():
+    for row in packing.pack_texts(docs, small_vocabulary, (64, 256, 1024)).collect():
         assert row.n_tokens <= row.capacity
         assert all(row.n_tokens > c for c in (64, 256, 1024) if c < row.capacity)
         for doc_id, start, text in zip(row.doc_ids, row.starts, row.texts, strict=True):
             pieces.setdefault(doc_id, []).append((start, text))
     joined = {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()}
     assert joined == {r.doc_id: r.text or "" for r in docs.collect()}
-    assert packing.pack_texts(docs.limit(0)).count() == 0
+    assert packing.pack_texts(docs.limit(0), small_vocabulary).count() == 0
 
 
 def test_best_fit_fills_sequences():

@@ -21,6 +21,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary_path() -> str:
+    """The vocabulary file, which lies in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _span_digest(findings: Column, kinds: tuple[str, ...]) -> Column:
     return F.sha2(span_list(F.filter(findings, lambda s: s["kind"].isin(*kinds))), 256)
 
@@ -68,14 +73,12 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents packed into training sequences."""
-    return packing.pack_texts(_table(spark, folder, "documents"))
+    return packing.pack_texts(_table(spark, folder, "documents"), vocabulary_path())
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of each document and their decoding, as digests. The vocabulary
-    lies in the folder that TOKENIZER_DIR names."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return tokens.digest_tokens(_table(spark, folder, "documents"), vocabulary)
+    """Tokens of each document and their decoding, as digests."""
+    return tokens.digest_tokens(_table(spark, folder, "documents"), vocabulary_path())
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

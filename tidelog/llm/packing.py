@@ -4,7 +4,8 @@ Texts are dealt at random into partitions of bounded size, and each partition
 is packed by itself: longest piece first, each into the open sequence that it
 fills best. Where none has room, the sequence length that costs least for each
 token it can be expected to hold is opened. In the end every sequence shrinks to
-the shortest permitted length that holds its contents.
+the shortest permitted length that holds its contents. Sizes are the tokens of
+each piece under the vocabulary that the sequences are meant for.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from tidelog.llm.keys import row_key
+from tidelog.llm.tokens import run_sizes
 from tidelog.session import ship_package
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
-#: Characters counted as one token. One more token ends each piece.
-CHARS_PER_TOKEN = 4
 #: Cost of a sequence of n tokens: OVERHEAD + n + n * n / QUADRATIC.
 OVERHEAD = 64
 QUADRATIC = 16384
@@ -63,20 +63,22 @@ def best_fit(sizes: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tup
     return owner, np.array(capacities)[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)
 
 
-def _pack(capacities: tuple[int, ...], id_type: pa.DataType):
-    longest = (max(capacities) - 1) * CHARS_PER_TOKEN
+def _pack(capacities: tuple[int, ...], id_type: pa.DataType, definition):
+    longest = max(capacities) - 1  # one more token ends each piece
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts, texts = [], [], []
+        known = run_sizes(definition.value)
+        ids, starts, texts, tokens = [], [], [], []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for at in range(0, max(1, len(text)), longest):
+                for start, end, size in known.cut(text, longest):
                     ids.append(doc_id)
-                    starts.append(at)
-                    texts.append(text[at : at + longest])
+                    starts.append(start)
+                    texts.append(text[start:end])
+                    tokens.append(size + 1)
         if not ids:
             return
-        sizes = np.array([1 - (-len(t) // CHARS_PER_TOKEN) for t in texts])
+        sizes = np.array(tokens)
         owner, capacity = best_fit(sizes, capacities)
         order = np.argsort(owner, kind="stable")
         bounds = np.searchsorted(owner[order], np.arange(len(capacity) + 1))
@@ -102,12 +104,14 @@ def _pack(capacities: tuple[int, ...], id_type: pa.DataType):
     return run
 
 
-def pack_texts(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+def pack_texts(docs: DataFrame, vocabulary_path: str, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
     """Sequences that hold every character of ``docs`` (doc_id, text) once:
     sequence_id, its capacity and size in tokens, and for each piece in it the
     doc_id, the offset in the text and the characters. Texts too long for any
-    sequence are cut; null and empty texts give an empty piece."""
+    sequence are cut between tokens; null and empty texts give an empty piece."""
     ship_package(docs.sparkSession)
+    with open(vocabulary_path, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = (
@@ -117,6 +121,6 @@ def pack_texts(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> Dat
     )
     id_type = pa.from_numpy_dtype(np.int64) if doc_type == "bigint" else {"int": pa.int32(), "string": pa.string()}[doc_type]
     return dealt.mapInArrow(
-        _pack(capacities, id_type),
+        _pack(capacities, id_type, definition),
         f"sequence_id bigint, capacity int, n_tokens int, doc_ids array<{doc_type}>, starts array<bigint>, texts array<string>",
     )

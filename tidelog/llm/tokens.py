@@ -15,6 +15,7 @@ import re
 import struct
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +40,11 @@ _LATIN_WORD = re.compile(
     r"[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼-¾]|[^\t-\r\x20\x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+"
 )
 _BEYOND_LATIN = re.compile("[^\x00-ÿ]")
+#: No token reaches over a space or a line's end.
+_RUN = re.compile("[^ \n]+")
+#: Runs whose number of tokens is remembered, and the longest of them.
+KNOWN_RUNS = 1 << 19
+KNOWN_LENGTH = 64
 
 
 def byte_symbols() -> list[str]:
@@ -163,6 +169,74 @@ class Encoder:
                 yield row, piece.to_bytes(4, "little"), self.vocabulary.token[piece]
 
 
+class RunSizes(dict):
+    """Tokens of each run of characters, counted when first asked for."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.vocabulary = Vocabulary(definition)
+        self.library = Tokenizer.from_str(definition)
+        self.merge = self.library.model.tokenize
+        self.symbols = dict(enumerate(byte_symbols()))
+
+    def __missing__(self, run: str) -> int:
+        size = 0
+        for piece in self.vocabulary.pieces(run):
+            for word in piece if isinstance(piece, list) else ():
+                if not (word.isascii() and word.isprintable()):
+                    word = word.encode().decode("latin-1").translate(self.symbols)
+                size += len(self.merge(word))
+            size += not isinstance(piece, list)  # a special token
+        if len(run) <= KNOWN_LENGTH and len(self) < KNOWN_RUNS:
+            self[run] = size
+        return size
+
+    def cut(self, text: str, most: int) -> Iterator[tuple[int, int, int]]:
+        """Start, end and number of tokens of the pieces of a text, each of
+        ``most`` tokens at most. A text that fits is one piece; others are cut
+        before a run, or between the tokens of a run that is too long itself."""
+        total = sum(map(self.__getitem__, _RUN.findall(text)))
+        if total <= most:
+            yield 0, len(text), total
+            return
+        start = filled = 0
+        for run in _RUN.finditer(text):
+            size = self[run[0]]
+            if filled + size > most:
+                if filled:
+                    yield start, run.start(), filled
+                    start = run.start()
+                *full, (_, size) = self._cut_run(run[0], most) if size > most else [(0, size)]
+                for end, filled in full:
+                    yield start, run.start() + end, filled
+                    start = run.start() + end
+                filled = 0
+            filled += size
+        yield start, len(text), filled
+
+    def _cut_run(self, run: str, most: int) -> Iterator[tuple[int, int]]:
+        """End and number of tokens of each part of a run. A part can have more
+        tokens by itself than it had in the run, so it is counted again."""
+        places = [start for start, _ in self.library.encode(run, add_special_tokens=False).offsets]
+        places.append(len(run))
+        start = 0
+        while start < len(run):
+            token = min(bisect_left(places, start) + most, len(places) - 1)
+            while (size := self[run[start : places[token]]]) > most:
+                token -= size - most
+            if places[token] <= start:
+                raise ValueError(f"a character has more than {most} tokens")
+            start = places[token]
+            yield start, size
+
+
+@lru_cache(1)
+def run_sizes(definition: str) -> RunSizes:
+    """The counts of a vocabulary file's contents, kept between tasks."""
+    return RunSizes(definition)
+
+
 def _encode(definition, lexicon_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(
