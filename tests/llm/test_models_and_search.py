@@ -152,6 +152,19 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_articles_keep_what_recurs_in_them(spark):
+    # made-up recipes with standing subheadings, and a host where most pages are copies of one
+    body = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt {0}</p><div><h2>Method</h2></div><p>Stir {0}</p><div class=box><p>Made with love</p></div></article>"
+    rows = [(i, f"http://food.example/{i}", page(i, body.format(i))) for i in range(40)]
+    story = "<div class=story><h1>Title {0}</h1><p>Text {0}</p></div>"
+    rows += [(100 + i, f"http://copies.example/{i}", page(i, story.format(max(i, 90)))) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Dish {i} Ingredients Salt {i} Method Stir {i}" for i in range(40)} | {
+        100 + i: f"Title {max(i, 90)} Text {max(i, 90)}" for i in range(100)
+    }
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(0, 0.3, 8).tolist()) for i in range(3000)]

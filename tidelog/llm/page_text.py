@@ -6,7 +6,8 @@ say the same, or are all built the same, is part of the site's frame; one that
 says something new on every page carries content. This importance, an entropy
 over the pages, is added up from the leaves, and branches of low importance
 are cut from each page. What HTML itself declares (navigation, forms, the main
-article) is taken at its word.
+article) is taken at its word: inside a declared article only whole containers
+are cut, never a heading, paragraph or list item that recurs on many pages.
 """
 
 from __future__ import annotations
@@ -50,6 +51,9 @@ FRAME_WORDS = {
 }
 #: Elements that hold the page's article.
 MAIN_TAGS = {"article", "main"}
+#: Elements of an article that can hold parts of the site's frame.
+CONTAINER_TAGS = {"div", "section"}
+HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements inside a line: they don't separate text.
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -136,39 +140,42 @@ def _style(node: Node) -> int:
     return xxhash.xxh64_intdigest(repr(kinds)) >> 1
 
 
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each node of a host's tree has each text and each build."""
+def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page how often each node has each text and each build, and a
+    digest of that, which is the same for copies of a page."""
+    entry = pa.struct([("node", pa.int64()), ("kind", pa.string()), ("value", pa.int64()), ("n", pa.int64())])
     for batch in batches:
-        seen: Counter = Counter()
+        found: dict[tuple[str, int], list] = {}
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            seen: Counter = Counter()
             for node in parse(html or ""):
                 if node.frame:
                     continue
-                parent = node.path
-                seen[host, node.path, "build", _style(node), parent] += 1
+                seen[node.path, "build", _style(node)] += 1
                 if node.texts:
                     text = xxhash.xxh64_intdigest(" ".join(t for _, t in node.texts)) >> 1
-                    seen[host, node.path, "text", text, parent] += 1
-        columns = list(zip(*seen, strict=True)) or [()] * 5
+                    seen[node.path, "text", text] += 1
+            entries = [(*key, n) for key, n in seen.items()]
+            found[host, xxhash.xxh64_intdigest(repr(entries)) >> 1] = entries
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(columns[0], pa.string()),
-                pa.array(columns[1], pa.int64()),
-                pa.array(columns[2], pa.string()),
-                pa.array(columns[3], pa.int64()),
-                pa.array([*seen.values()], pa.int64()),
+                pa.array([host for host, _ in found], pa.string()),
+                pa.array([page for _, page in found], pa.int64()),
+                pa.array([[dict(zip(("node", "kind", "value", "n"), e, strict=True)) for e in x] for x in found.values()], pa.list_(entry)),
             ],
-            ["host", "node", "kind", "value", "n"],
+            ["host", "page", "nodes"],
         )
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
     """For each host and node of its style tree on ``MIN_PAGES`` pages or more
     the entropy of its texts and of its builds, each from 0 (always the same)
-    to 1 (never the same). ``pages`` has host and html."""
-    counted = pages.select("host", "html").mapInArrow(
-        _count_nodes, "host string, node bigint, kind string, value bigint, n bigint"
+    to 1 (never the same). Copies of a page count once. ``pages`` has host and
+    html."""
+    listed = pages.select("host", "html").mapInArrow(
+        _list_nodes, "host string, page bigint, nodes array<struct<node bigint, kind string, value bigint, n bigint>>"
     )
+    counted = listed.groupBy("host", "page").agg(F.first("nodes").alias("nodes")).select("host", F.inline("nodes"))
     values = counted.groupBy("host", "node", "kind", "value").agg(F.sum("n").alias("n"))
     by_kind = values.groupBy("host", "node", "kind").agg(
         F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("repeated")
@@ -184,6 +191,22 @@ def node_importance(pages: DataFrame) -> DataFrame:
     )
 
 
+def _without_containers(article: list[Node], score: dict[int, float]) -> list[Node]:
+    """The elements of an article, without containers of low importance and
+    all they hold. One that only holds headings belongs to what follows it."""
+    prose: set[int] = set()
+    for node in reversed(article):
+        if (node.texts and node.tag not in HEADING_TAGS) or any(id(c) in prose for c in node.children):
+            prose.add(id(node))
+    cut: set[int] = set()
+    for node in article:
+        if id(node) in cut or (
+            node.tag in CONTAINER_TAGS and id(node) in prose and score[id(node)] < LEAST_IMPORTANCE
+        ):
+            cut.update([id(node), *map(id, node.children)])
+    return [n for n in article if id(n) not in cut]
+
+
 def main_text(html: str, importance: dict[int, tuple[float | None, float | None]]) -> str:
     """Text of the branches of a page that matter. An article that would lose
     everything, as on a site that repeats one page, is kept."""
@@ -198,9 +221,12 @@ def main_text(html: str, importance: dict[int, tuple[float | None, float | None]
             # unlike children are a sign of content, like ones leave it to what they hold
             own.append(max(below) if build is None else max((1 - weight) * build + weight * max(below), max(below)))
         score[id(node)] = max(own, default=0.0)
-    inside = any(n.main and not n.frame and (n.texts or n.children) for n in nodes)
-    candidates = [n for n in nodes if not n.frame and (n.main or not inside)]
-    chosen = [n for n in candidates if score[id(n)] >= LEAST_IMPORTANCE]
+    if any(n.main and not n.frame and (n.texts or n.children) for n in nodes):
+        candidates = [n for n in nodes if not n.frame and n.main]
+        chosen = _without_containers(candidates, score)
+    else:
+        candidates = [n for n in nodes if not n.frame]
+        chosen = [n for n in candidates if score[id(n)] >= LEAST_IMPORTANCE]
     texts = sorted(t for n in chosen for t in n.texts) or sorted(t for n in candidates for t in n.texts)
     return " ".join(t for _, t in texts)
 
