@@ -86,7 +86,7 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 301)} | {901: 900}
 
 
-def plain_repeats(texts: list[bytes], length: int) -> list[tuple]:
+def covered_bytes(texts: list[bytes], length: int) -> list[bytearray]:
     counts = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     out = []
     for text in texts:
@@ -94,6 +94,23 @@ def plain_repeats(texts: list[bytes], length: int) -> list[tuple]:
         for i in range(len(text) - length + 1):
             if counts[text[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
+        out.append(gone)
+    return out
+
+
+def plain_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    return [[m.span() for m in re.finditer(b"\1+", gone)] for gone in covered_bytes(texts, length)]
+
+
+def passage_bytes(text: bytes, spans: list[tuple[int, int]], words: int) -> int:
+    """Bytes of the spans in which at least ``words`` words of the text lie whole."""
+    places = [m.span() for m in re.finditer(rb"[^ \t-\r]+", text)]
+    return sum(b - a for a, b in spans if sum(a <= s and e <= b for s, e in places) >= words)
+
+
+def plain_repeats(texts: list[bytes], length: int) -> list[tuple]:
+    out = []
+    for text, gone in zip(texts, covered_bytes(texts, length), strict=True):
         kept = bytes(b for b, g in zip(text, gone, strict=True) if not g)
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         out.append((len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
@@ -106,8 +123,12 @@ def test_repeated_passages(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MAX_RUNS", most)
     docs = odd_documents(spark)
     texts = [(r.text or "").encode() for r in docs.select("text").collect()]
-    found = repeats.summarize_repeats(docs, 150).collect()
-    assert sorted(tuple(r)[1:] for r in found) == sorted(plain_repeats(texts, 150))
+    found = repeats.summarize_repeats(docs, 150, 90, 12).collect()
+    expected = [
+        (*row, passage_bytes(text, spans, 12))
+        for row, text, spans in zip(plain_repeats(texts, 150), texts, plain_spans(texts, 90), strict=True)
+    ]
+    assert sorted(tuple(r)[1:] for r in found) == sorted(expected)
 
 
 def test_removal_keeps_rows_and_columns(spark):
@@ -119,6 +140,18 @@ def test_removal_keeps_rows_and_columns(spark):
     assert repeats.remove_repeats(docs.limit(0), 150).count() == 0
 
 
+def test_only_passages_of_enough_words_go(spark):
+    """A passage of 51 words under 400 bytes goes; one of 20 long words stays."""
+    passage = " ".join(f"w{i}" for i in range(100, 151))
+    phrase = " ".join(f"longerword{i:03}" for i in range(20))
+    texts = [f"first {passage} one {phrase} a", f"{phrase} b second {passage} two", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    left = {r.doc_id: r.text for r in repeats.remove_repeats(docs, 200, 50).collect()}
+    assert left[2] is None and left[3] == ""
+    assert left[0].split() == ["first", "one", *phrase.split(), "a"]
+    assert left[1].split() == [*phrase.split(), "b", "second", "two"]
+
+
 def test_maximal_repeats_name_every_occurrence():
     strings = [b"__" + b"repeated passage" + b"!", b"a repeated passage?", b"xx repeated pas", b"unrelated"]
     found = {

@@ -15,6 +15,8 @@ from tidelog.llm.spans import count_kind, span_list
 
 #: Bytes of a passage that counts as repeated.
 REPEAT_BYTES = 400
+#: A passage of more than 50 words counts as repeated from this size on.
+PASSAGE_BYTES, PASSAGE_WORDS = 200, 50
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,8 +69,10 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without passages that occur elsewhere."""
-    return repeats.summarize_repeats(_table(spark, folder, "documents"), REPEAT_BYTES)
+    """What is left of each document without passages that occur elsewhere, and
+    how much of it lies in repeated passages of more than 50 words."""
+    docs = _table(spark, folder, "documents")
+    return repeats.summarize_repeats(docs, REPEAT_BYTES, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -379,54 +379,89 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
+_SPACES = b" \t\n\v\f\r"
+
+
+def _long_passages(text: bytes, spans: list[tuple[int, int]], words: int) -> list[tuple[int, int]]:
+    """The spans that hold at least ``words`` whole words."""
+    found = []
+    for start, end in spans:
+        count = len(text[start:end].split())
+        count -= start > 0 and text[start - 1] not in _SPACES and text[start] not in _SPACES
+        count -= end < len(text) and text[end] not in _SPACES and text[end - 1] not in _SPACES
+        if count >= words:
+            found.append((start, end))
+    return found
+
+
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     ends = [0, *(e for _, e in spans)]
     starts = [*(s for s, _ in spans), len(text)]
     return b"".join(text[a:b] for a, b in zip(ends, starts, strict=True))
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    rows = keyed_rows(docs)
-    return rows.join(find_repeats(rows, length), "key", "left").select("row", "spans")
-
-
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, removed, counts, digests = [], [], [], []
-        row = batch.column("row")
-        for text, spans in zip(row.field("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            text, spans = text or b"", _merged(spans or [])
-            sizes.append(len(text))
-            removed.append(sum(e - s for s, e in spans))
-            counts.append(len(spans))
-            digests.append(hashlib.sha256(_without(text, spans)).hexdigest())
-        yield pa.RecordBatch.from_arrays(
-            [row.field("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.string())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
-        )
+def _summarize(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, removed, counts, passages, digests = [], [], [], [], []
+            row = batch.column("row")
+            columns = (row.field("text"), batch.column("spans"), batch.column("short"))
+            for text, spans, short in zip(*(c.to_pylist() for c in columns), strict=True):
+                text, spans = text or b"", _merged(spans or [])
+                sizes.append(len(text))
+                removed.append(sum(e - s for s, e in spans))
+                counts.append(len(spans))
+                passages.append(sum(e - s for s, e in _long_passages(text, _merged(short or []), words)))
+                digests.append(hashlib.sha256(_without(text, spans)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [row.field("doc_id"), *(pa.array(v, pa.int64()) for v in (sizes, removed, counts)), pa.array(digests, pa.string()), pa.array(passages, pa.int64())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes"],
+            )
+
+    return run
+
 
+def summarize_repeats(docs: DataFrame, length: int, passage_length: int, passage_words: int) -> DataFrame:
+    """What removing every copy of each repeat of ``length`` bytes leaves of
+    ``docs`` (doc_id, text), one row per row: bytes of the text, bytes removed,
+    number of removed stretches and SHA-256 of the rest. A null text is empty.
 
-def summarize_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """What removing every copy of each repeat leaves of ``docs`` (doc_id,
-    text), one row per row: bytes of the text, bytes removed, number of
-    removed stretches and SHA-256 of the rest. A null text is empty."""
+    ``n_passage_bytes`` counts the bytes in repeated passages of at least
+    ``passage_words`` words and ``passage_length`` bytes, which may be shorter
+    than ``length``. Those are found first: a longer repeat can only lie in a
+    text that holds a shorter one of its size."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return _with_spans(docs.select("doc_id", "text"), length).mapInArrow(
-        _summarize, f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    rows = keyed_rows(docs.select("doc_id", "text"))
+    short = materialize(find_repeats(rows, passage_length).withColumnRenamed("spans", "short"))
+    covered = F.expr("aggregate(short, 0L, (n, s) -> n + s.end - s.start)")
+    candidates = materialize(rows.join(short.where(covered >= length).select("key"), "key", "left_semi"))
+    return (
+        rows.join(short, "key", "left")
+        .join(find_repeats(candidates, length), "key", "left")
+        .select("row", "spans", "short")
+        .mapInArrow(
+            _summarize(passage_words),
+            f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, n_passage_bytes bigint",
+        )
     )
 
 
-def remove_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with every copy of each repeat cut out of ``text``; other
-    columns are unchanged, and no row is dropped. A character of which a
-    repeat covers only some bytes goes too. Null texts stay null."""
+def remove_repeats(docs: DataFrame, length: int, words: int = 0) -> DataFrame:
+    """``docs`` with every copy of each repeat of ``length`` bytes and at least
+    ``words`` whole words cut out of ``text``; other columns are unchanged, and
+    no row is dropped. A character of which a repeat covers only some bytes
+    goes too. Null texts stay null."""
+
+    def left(text, spans):
+        if text is None or spans is None:
+            return None
+        return _without(text, _long_passages(text, _merged(list(spans)), words)).decode("utf-8", "ignore")
 
     @F.pandas_udf("string")
     def cut(texts, spans):
-        return texts.combine(
-            spans, lambda t, s: None if t is None else _without(t, _merged(list(s) if s is not None else [])).decode("utf-8", "ignore")
-        )
+        return texts.combine(spans, left)
 
     text = F.when(F.col("spans").isNull(), F.col("row.text").cast("string")).otherwise(cut("row.text", "spans"))
-    rows = _with_spans(docs, length).select("row", text.alias("text"))
+    rows = keyed_rows(docs)
+    rows = rows.join(find_repeats(rows, length), "key", "left").select("row", text.alias("text"))
     return rows.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
