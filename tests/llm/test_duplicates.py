@@ -103,9 +103,10 @@ def plain_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
 
 
 def passage_bytes(text: bytes, spans: list[tuple[int, int]], words: int) -> int:
-    """Bytes of the spans in which at least ``words`` words of the text lie whole."""
+    """Bytes from the first to the last whole word in the spans that hold at least ``words`` of them."""
     places = [m.span() for m in re.finditer(rb"[^ \t-\r]+", text)]
-    return sum(b - a for a, b in spans if sum(a <= s and e <= b for s, e in places) >= words)
+    inside = [[(s, e) for s, e in places if a <= s and e <= b] for a, b in spans]
+    return sum(found[-1][1] - found[0][0] for found in inside if len(found) >= words)
 
 
 def plain_repeats(texts: list[bytes], length: int) -> list[tuple]:

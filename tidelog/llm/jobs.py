@@ -16,7 +16,7 @@ from tidelog.llm.spans import count_kind, span_list
 #: Bytes of a passage that counts as repeated.
 REPEAT_BYTES = 400
 #: A passage of more than 50 words counts as repeated from this size on.
-PASSAGE_BYTES, PASSAGE_WORDS = 200, 50
+PASSAGE_BYTES, PASSAGE_WORDS = 240, 50
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

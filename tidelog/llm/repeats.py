@@ -14,22 +14,26 @@ places. The table is reduced step by step to the texts worth comparing:
    where they occur.
 4. An anchor with very many different runs isn't gathered: its windows are
    counted one by one.
+
+Several lengths can be searched at once: the texts are then moved only once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from tidelog.llm.keys import row_key
-from tidelog.session import materialize, ship_package
+from tidelog.session import materialize, run_folder, ship_package
 
 #: Bytes hashed for an anchor.
-GRAM = 64
+GRAM = 32
 #: Bytes of text examined at a time; positions inside take 20 bits.
 BLOCK = 1 << 20
 #: Anchors with more different runs than this are counted window by window.
@@ -125,13 +129,17 @@ def window_runs(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarra
         }
 
 
-def _find_runs(length: int):
+def _find_runs(lengths: tuple[int, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in window_runs(batch.column(1).to_pylist(), length):
-                rows = pa.array(found.pop("row"))
-                columns = [batch.column(0).take(rows), *(pa.array(v.astype(np.int64)) for v in found.values())]
-                yield pa.RecordBatch.from_arrays(columns, ["key", *found])
+            texts = batch.column(1).to_pylist()
+            for length in lengths:
+                for found in window_runs(texts, length):
+                    rows = pa.array(found.pop("row"))
+                    found["anchor"] ^= length  # each length has its own anchors
+                    found["length"] = np.full(len(rows), length)
+                    columns = [batch.column(0).take(rows), *(pa.array(v.astype(np.int64)) for v in found.values())]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", *found])
 
     return run
 
@@ -228,12 +236,16 @@ def maximal_repeats(strings: list[bytes], groups: np.ndarray, length: int) -> It
         yield size, string[first : last + 1], start[first : last + 1], np.array(new, np.int64) - first
 
 
-def _compare(length: int):
-    schema = pa.schema(
-        [("key", pa.struct([("h64", pa.int64()), ("h32", pa.int32())])), ("start", pa.int64()), ("end", pa.int64())]
-    )
+def _compare(lengths: tuple[int, ...]):
+    names = ["key", "length", "start", "end"]
 
     def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for length in lengths:
+            yield from found_of(length, table.filter(pc.equal(table.column("length"), length)))
+
+    def found_of(length: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not table.num_rows:
+            return
         groups = np.unique(table.column("anchor").to_numpy(), return_inverse=True)[1]
         offsets = table.column("start").to_numpy()
         rows, starts, ends = [], [], []
@@ -243,9 +255,8 @@ def _compare(length: int):
             ends.append(starts[-1] + size)
         if rows:
             keys = table.column("key").combine_chunks().take(pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array(np.concatenate(starts)), pa.array(np.concatenate(ends))], schema=schema
-            )
+            spans = [pa.array(np.concatenate(v)) for v in (starts, ends)]
+            yield pa.RecordBatch.from_arrays([keys, pa.array(np.full(len(keys), length)), *spans], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor. Whole anchors are put together until they fill a suffix array."""
@@ -269,41 +280,38 @@ def _compare(length: int):
     return run
 
 
-def _cut_runs(length: int):
+def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted run; of a hot anchor's run, a hash of each window instead."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, anchors, contents, starts, parts = [], [], [], [], []
-            texts = batch.column("row").field("text").to_pylist()
-            for row, (text, runs) in enumerate(zip(texts, batch.column("runs").to_pylist(), strict=True)):
-                for r in runs:
-                    part = text[r["start"] : r["start"] + r["n"] - 1 + length]
-                    if r["hot"]:
-                        hasher, at = _Hasher(np.frombuffer(part, np.uint8)), np.arange(r["n"])
-                        starts.append(at + r["start"])
-                        anchors.append(hasher.of(at, at + length).view(np.int64))
-                        contents.append(hasher.of(at, at + length // 2).view(np.int64))
-                        parts += [None] * r["n"]
-                    else:
-                        starts.append([r["start"]])
-                        anchors.append([r["anchor"]])
-                        contents.append([0])
-                        parts.append(part)
-                    rows += [row] * len(starts[-1])
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(rows)),
-                        pa.array(np.concatenate(anchors).astype(np.int64)),
-                        pa.array(np.concatenate(contents).astype(np.int64)),
-                        pa.array(np.concatenate(starts).astype(np.int64)),
-                        pa.array(parts, pa.binary()),
-                    ],
-                    ["key", "anchor", "content", "start", "bytes"],
-                )
-
-    return run
+    for batch in batches:
+        rows, lengths, anchors, contents, starts, parts = [], [], [], [], [], []
+        texts = batch.column("row").field("text").to_pylist()
+        for row, (text, runs) in enumerate(zip(texts, batch.column("runs").to_pylist(), strict=True)):
+            for r in runs:
+                length = r["length"]
+                part = text[r["start"] : r["start"] + r["n"] - 1 + length]
+                if r["hot"]:
+                    hasher, at = _Hasher(np.frombuffer(part, np.uint8)), np.arange(r["n"])
+                    starts.append(at + r["start"])
+                    anchors.append(hasher.of(at, at + length).view(np.int64))
+                    contents.append(hasher.of(at, at + length // 2).view(np.int64))
+                    parts += [None] * r["n"]
+                else:
+                    starts.append([r["start"]])
+                    anchors.append([r["anchor"]])
+                    contents.append([0])
+                    parts.append(part)
+                rows += [row] * len(starts[-1])
+                lengths += [length] * len(starts[-1])
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows)),
+                    pa.array(lengths, pa.int64()),
+                    *(pa.array(np.concatenate(v).astype(np.int64)) for v in (anchors, contents, starts)),
+                    pa.array(parts, pa.binary()),
+                ],
+                ["key", "length", "anchor", "content", "start", "bytes"],
+            )
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -312,66 +320,65 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*columns).alias("row"), row_key(F.col("doc_id"), F.col("text")).alias("key"))
 
 
-def find_repeats(rows: DataFrame, length: int) -> DataFrame:
-    """Repeated passages in ``rows`` (``keyed_rows``): ``key`` and ``spans``, an
-    array of (start, end) in bytes, which may overlap, for the rows that have any.
+def find_repeats(rows: DataFrame, *lengths: int) -> DataFrame:
+    """Repeated passages of each of ``lengths`` in ``rows`` (``keyed_rows``):
+    ``key`` and ``spans``, an array of (length, start, end) in bytes, which may
+    overlap, for the rows that have any.
 
     Joined back to the same ``rows`` as a whole, the result lets Spark use one
     shuffle of the texts for both joins."""
-    ship_package(rows.sparkSession)
-    runs = materialize(
+    spark = rows.sparkSession
+    ship_package(spark)
+    # a table takes a quarter of a checkpoint's room: most columns repeat or are small
+    saved = run_folder(spark, "repeats")
+    (
         rows.select("key", F.col("row.text").alias("text"))
-        .where(F.length("text") >= length)
-        .mapInArrow(_find_runs(length), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint")
+        .where(F.length("text") >= min(lengths))
+        .mapInArrow(_find_runs(lengths), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint, length bigint")
+        .write.parquet(saved)
     )
+    runs = spark.read.parquet(saved)
     run = ["anchor", "content", "n"]
-    all_kinds = runs.groupBy(*run).agg(F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("first"))
+    all_kinds = runs.groupBy(*run).agg(F.count("*").alias("copies"))
     repeated = (
         all_kinds.groupBy("anchor")
         .agg(F.count("*").alias("kinds"), F.count_if(F.col("copies") == 1).alias("alone"))
         .where("kinds > 1 or alone = 0")
     )
     # anchors with different runs are compared, unless each of those repeats anyway
-    kinds = materialize(
-        all_kinds.join(repeated, "anchor").select(
-            *run,
-            "copies",
-            "first",
-            F.expr("kinds > 1 and alone > 0").alias("mixed"),
-            (F.col("kinds") > MAX_RUNS).alias("hot"),
-        )
+    kinds = all_kinds.join(repeated, "anchor").select(
+        *run, "copies", F.expr("kinds > 1 and alone > 0").alias("mixed"), (F.col("kinds") > MAX_RUNS).alias("hot")
     )
-    window_end = F.col("start") + F.col("n") - 1 + length
-    equal = runs.join(kinds.where("copies > 1").select(*run), run).select("key", "start", window_end.alias("end"))
+    marked = materialize(runs.join(kinds, run))
+    equal = marked.where("copies > 1").select("key", "length", "start", (F.col("start") + F.col("n") - 1 + F.col("length")).alias("end"))
 
-    wanted = kinds.where("mixed").groupBy("first.key").agg(
-        F.collect_list(F.struct(F.col("first.start").alias("start"), "n", "anchor", "hot")).alias("runs")
-    )
+    each = marked.where("mixed").groupBy(*run).agg(F.min(F.struct("key", "start", "n", "length", "anchor", "hot")).alias("first"))
+    wanted = each.groupBy("first.key").agg(F.collect_list("first").alias("runs"))
     parts = (
         rows.join(wanted, "key")
         .select("key", "row", "runs")
-        .mapInArrow(_cut_runs(length), f"{_KEY}, anchor bigint, content bigint, start bigint, bytes binary")
+        .mapInArrow(_cut_runs, f"{_KEY}, length bigint, anchor bigint, content bigint, start bigint, bytes binary")
     )
     found = equal.union(
         parts.where("bytes is not null")
-        .select("key", "anchor", "start", "bytes")
+        .select("key", "length", "anchor", "start", "bytes")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_compare(length), f"{_KEY}, start bigint, end bigint")
+        .mapInArrow(_compare(lengths), f"{_KEY}, length bigint, start bigint, end bigint")
     )
-    if not kinds.where("mixed and hot").isEmpty():
-        windows = materialize(parts.where("bytes is null").select("key", "anchor", "content", "start"))
+    if not marked.where("mixed and hot").isEmpty():
+        windows = materialize(parts.where("bytes is null").select("key", "length", "anchor", "content", "start"))
         twice = windows.groupBy("anchor", "content").count().where("count > 1").select("anchor", "content")
         found = found.union(
-            windows.join(twice, ["anchor", "content"]).select("key", "start", (F.col("start") + length).alias("end"))
+            windows.join(twice, ["anchor", "content"]).select("key", "length", "start", (F.col("start") + F.col("length")).alias("end"))
         )
-    return found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return found.groupBy("key").agg(F.collect_list(F.struct("length", "start", "end")).alias("spans"))
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Overlapping and adjoining spans as one."""
+def _merged(spans: list[dict], length: int) -> list[tuple[int, int]]:
+    """The spans found for ``length``; overlapping and adjoining ones as one."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
+    for start, end in sorted((s["start"], s["end"]) for s in spans if s["length"] == length):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(out[-1][1], end))
         else:
@@ -379,18 +386,20 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-_SPACES = b" \t\n\v\f\r"
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
-def _long_passages(text: bytes, spans: list[tuple[int, int]], words: int) -> list[tuple[int, int]]:
-    """The spans that hold at least ``words`` whole words."""
+def _whole_words(text: bytes, spans: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
+    """From the first to the last whole word of each span that holds ``least`` words or more."""
     found = []
     for start, end in spans:
-        count = len(text[start:end].split())
-        count -= start > 0 and text[start - 1] not in _SPACES and text[start] not in _SPACES
-        count -= end < len(text) and text[end] not in _SPACES and text[end - 1] not in _SPACES
-        if count >= words:
-            found.append((start, end))
+        words = [m.span() for m in _WORD.finditer(text, start, end)]
+        if words and start and _WORD.match(text, words[0][0] - 1):
+            del words[0]
+        if words and _WORD.match(text, words[-1][1]):
+            del words[-1]
+        if len(words) >= least:
+            found.append((words[0][0], words[-1][1]))
     return found
 
 
@@ -400,21 +409,26 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(ends, starts, strict=True))
 
 
-def _summarize(words: int):
+def _summarize(length: int, passage_length: int, words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, counts, passages, digests = [], [], [], [], []
             row = batch.column("row")
-            columns = (row.field("text"), batch.column("spans"), batch.column("short"))
-            for text, spans, short in zip(*(c.to_pylist() for c in columns), strict=True):
-                text, spans = text or b"", _merged(spans or [])
+            for text, found in zip(row.field("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                text, found = text or b"", found or []
+                spans = _merged(found, length)
                 sizes.append(len(text))
                 removed.append(sum(e - s for s, e in spans))
                 counts.append(len(spans))
-                passages.append(sum(e - s for s, e in _long_passages(text, _merged(short or []), words)))
                 digests.append(hashlib.sha256(_without(text, spans)).hexdigest())
+                passages.append(sum(e - s for s, e in _whole_words(text, _merged(found, passage_length), words)))
             yield pa.RecordBatch.from_arrays(
-                [row.field("doc_id"), *(pa.array(v, pa.int64()) for v in (sizes, removed, counts)), pa.array(digests, pa.string()), pa.array(passages, pa.int64())],
+                [
+                    row.field("doc_id"),
+                    *(pa.array(v, pa.int64()) for v in (sizes, removed, counts)),
+                    pa.array(digests, pa.string()),
+                    pa.array(passages, pa.int64()),
+                ],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes"],
             )
 
@@ -425,37 +439,29 @@ def summarize_repeats(docs: DataFrame, length: int, passage_length: int, passage
     """What removing every copy of each repeat of ``length`` bytes leaves of
     ``docs`` (doc_id, text), one row per row: bytes of the text, bytes removed,
     number of removed stretches and SHA-256 of the rest. A null text is empty.
-
     ``n_passage_bytes`` counts the bytes in repeated passages of at least
-    ``passage_words`` words and ``passage_length`` bytes, which may be shorter
-    than ``length``. Those are found first: a longer repeat can only lie in a
-    text that holds a shorter one of its size."""
+    ``passage_words`` words and ``passage_length`` bytes."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     rows = keyed_rows(docs.select("doc_id", "text"))
-    short = materialize(find_repeats(rows, passage_length).withColumnRenamed("spans", "short"))
-    covered = F.expr("aggregate(short, 0L, (n, s) -> n + s.end - s.start)")
-    candidates = materialize(rows.join(short.where(covered >= length).select("key"), "key", "left_semi"))
-    return (
-        rows.join(short, "key", "left")
-        .join(find_repeats(candidates, length), "key", "left")
-        .select("row", "spans", "short")
-        .mapInArrow(
-            _summarize(passage_words),
-            f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, n_passage_bytes bigint",
-        )
+    found = rows.join(find_repeats(rows, length, passage_length), "key", "left")
+    return found.select("row", "spans").mapInArrow(
+        _summarize(length, passage_length, passage_words),
+        f"doc_id {doc_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, n_passage_bytes bigint",
     )
 
 
 def remove_repeats(docs: DataFrame, length: int, words: int = 0) -> DataFrame:
     """``docs`` with every copy of each repeat of ``length`` bytes and at least
     ``words`` whole words cut out of ``text``; other columns are unchanged, and
-    no row is dropped. A character of which a repeat covers only some bytes
-    goes too. Null texts stay null."""
+    no row is dropped. Where a number of words is given, only whole words go;
+    else a character of which a repeat covers only some bytes goes too. Null
+    texts stay null."""
 
     def left(text, spans):
         if text is None or spans is None:
             return None
-        return _without(text, _long_passages(text, _merged(list(spans)), words)).decode("utf-8", "ignore")
+        spans = _merged(list(spans), length)
+        return _without(text, _whole_words(text, spans, words) if words else spans).decode("utf-8", "ignore")
 
     @F.pandas_udf("string")
     def cut(texts, spans):
