@@ -236,6 +236,26 @@ def maximal_repeats(strings: list[bytes], groups: np.ndarray, length: int) -> It
         yield size, string[first : last + 1], start[first : last + 1], np.array(new, np.int64) - first
 
 
+def _shared_parts(strings: list[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings with a window that occurs twice in their group, by the windows'
+    hashes: number of the string, and start and end of the part that has them."""
+    sizes = np.array([len(s) for s in strings])
+    starts = np.cumsum(sizes) - sizes
+    counts = sizes - length + 1
+    of = np.repeat(np.arange(len(strings)), counts)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hasher = _Hasher(np.frombuffer(b"".join(strings), np.uint8))
+    hashes = hasher.of(starts[of] + at, starts[of] + at + length) ^ (groups[of].astype(np.uint64) << np.uint64(32))
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    twice = np.zeros(len(of), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    found = np.flatnonzero(twice)
+    string, first = np.unique(of[found], return_index=True)
+    last = np.append(first[1:], len(found)) - 1
+    return string, at[found[first]], at[found[last]] + length
+
+
 def _compare(lengths: tuple[int, ...]):
     names = ["key", "length", "start", "end"]
 
@@ -247,9 +267,15 @@ def _compare(lengths: tuple[int, ...]):
         if not table.num_rows:
             return
         groups = np.unique(table.column("anchor").to_numpy(), return_inverse=True)[1]
-        offsets = table.column("start").to_numpy()
+        strings = table.column("bytes").to_pylist()
+        kept, first, last = _shared_parts(strings, groups, length)
+        if not len(kept):
+            return
+        strings = [strings[i][a:b] for i, a, b in zip(kept.tolist(), first.tolist(), last.tolist(), strict=True)]
+        table = table.take(pa.array(kept))
+        offsets = table.column("start").to_numpy() + first
         rows, starts, ends = [], [], []
-        for size, string, start, new in maximal_repeats(table.column("bytes").to_pylist(), groups, length):
+        for size, string, start, new in maximal_repeats(strings, groups[kept], length):
             rows.append(string[new])
             starts.append(start[new] + offsets[string[new]])
             ends.append(starts[-1] + size)
