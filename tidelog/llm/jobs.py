@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidelog.llm import language, near_dups, packing, page_text, pii, quality, repeats, secret_scan, tokens, vector_search
+from tidelog.llm import contamination, conversations, language, near_dups, packing, page_text, pii, quality, repeats, secret_scan, tokens, vector_search
 from tidelog.llm.spans import count_kind, span_list
 
 #: Bytes of a passage that counts as repeated.
@@ -110,3 +110,27 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_dups.near_duplicates(_table(spark, folder, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in passages of the benchmark, with the
+    items they come from."""
+    found = contamination.contaminated_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def share_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of shared beginnings of conversations. Each starts with up to
+    five turns of the first conversation of its hundred, as branches of one
+    dialogue do, and goes on with its own turns."""
+    conv_id = F.col("conv_id")
+    turns = conversations.ordered_turns(_table(spark, folder, "conversations"))
+    rebuilt = conversations.rebuild(turns, conv_id - conv_id % 100, F.crc32(conv_id.cast("string")) % 6, 5)
+    return conversations.prefix_tree(rebuilt)
