@@ -101,3 +101,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Like :func:`materialize`, but as a table in a fresh folder of ``job``:
+    smaller, and Spark knows its size, so that joins with it are broadcast
+    exactly when it is below the session's limit for that."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
