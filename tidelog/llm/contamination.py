@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidelog.llm.keys import row_key
-from tidelog.session import materialize, run_folder
+from tidelog.session import store
 
 #: Words are what these characters leave: letters and digits, and all beyond ASCII.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,9 +53,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings (key, at, term) of all words of ``docs`` (key, text) that
     ``terms`` (term) lists, stored in the shared work folder. Every task writes
     the postings of its own texts."""
-    path = run_folder(docs.sparkSession, "postings")
-    _positions(docs).join(terms, "term", "left_semi").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return store(_positions(docs).join(terms, "term", "left_semi"), "postings")
 
 
 def _search_plan(words: DataFrame, postings: DataFrame, width: int) -> DataFrame:
@@ -105,11 +103,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     place, counted from the window's rarest word. Both tables may hold equal
     rows; each place is reported once.
     """
-    words = materialize(_positions(items.select(F.col("item").alias("key"), "text")).withColumnRenamed("key", "item").distinct())
+    words = store(_positions(items.select(F.col("item").alias("key"), "text")).withColumnRenamed("key", "item").distinct(), "test-words")
     # places in the item without gaps, from 0
     words = words.withColumn("at", F.row_number().over(Window.partitionBy("item").orderBy("at")) - 1)
     postings = build_index(docs, words.select("term").distinct())
-    plan = materialize(_search_plan(words, postings, width))
+    plan = store(_search_plan(words, postings, width), "search-plan")
 
     starts = plan.join(postings.withColumnRenamed("at", "found"), "term").select(
         "key", "item", (F.col("found") - F.col("at")).alias("shift"), "term2", "at2"
@@ -117,11 +115,12 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     moves = F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("move")
     near = starts.distinct().select("*", moves) if slack else starts.distinct().withColumn("move", F.lit(0))
     second = postings.join(plan.select(F.col("term2").alias("term")).distinct(), "term", "left_semi")
-    likely = materialize(
+    likely = store(
         near.select("key", "item", "shift", F.col("term2").alias("term"), (F.col("shift") + F.col("at2") + F.col("move")).alias("at"))
         .join(second, ["key", "term", "at"])
         .select("key", "item", "shift")
-        .distinct()
+        .distinct(),
+        "likely-places",
     )
     expected = likely.join(words, "item")
     expected = expected.select("*", moves) if slack else expected.withColumn("move", F.lit(0))
@@ -136,7 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     sizes = words.groupBy("item").agg(F.least(F.count("*"), F.lit(width)).alias("size"))
     if not slack:
         return _runs(matched, sizes, True)
-    matched = materialize(matched)
+    matched = store(matched, "matched-words")
     return _runs(matched.where("move = 0"), sizes, True).union(_runs(matched, sizes, False))
 
 
@@ -147,7 +146,7 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, width: int = 10) -> Da
     strings. Items without an id count as found words but aren't listed."""
     keyed = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("key"))
     tests = items.select("item_id", "text", row_key(F.col("item_id"), F.col("text")).alias("item"))
-    found = materialize(find_passages(keyed.select("key", "text"), tests.select("item", "text"), width))
+    found = store(find_passages(keyed.select("key", "text"), tests.select("item", "text"), width), "passages")
     hits = found.select("key", F.explode(F.sequence("start", "end")).alias("at")).distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
     names = found.select("key", "item").distinct().join(tests.select("item", F.col("item_id").cast("string").alias("name")).distinct(), "item")
     names = names.groupBy("key").agg(F.array_sort(F.collect_set("name")).alias("items"))
