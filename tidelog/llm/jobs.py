@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidelog.llm import contamination, conversations, language, near_dups, packing, page_text, pii, quality, repeats, secret_scan, tokens, vector_search
+from tidelog.llm import alignment, contamination, conversations, language, near_dups, packing, page_text, pii, quality, repeats, secret_scan, tokens, vector_search
 from tidelog.llm.spans import count_kind, span_list
 
 #: Bytes of a passage that counts as repeated.
@@ -23,9 +23,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    """The vocabulary file, which lies in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, which lies in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _span_digest(findings: Column, kinds: tuple[str, ...]) -> Column:
@@ -134,3 +134,11 @@ def share_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
     turns = conversations.ordered_turns(_table(spark, folder, "conversations"))
     rebuilt = conversations.rebuild(turns, conv_id - conv_id % 100, F.crc32(conv_id.cast("string")) % 6, 5)
     return conversations.prefix_tree(rebuilt)
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each document, and how usual
+    their pairs are in all documents."""
+    return alignment.align_tokens(
+        _table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    )
