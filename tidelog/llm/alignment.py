@@ -29,8 +29,8 @@ from tidelog.session import ship_package, store
 #: Bytes of text in a block, and bytes of text aligned at a time; one text can be longer.
 BLOCK = 16 << 20
 PART = 1 << 20
-#: A pair of tokens as one number: the first token's id times this, plus the second's.
-PAIR = 1 << 32
+#: Ids take this many bits; a pair of tokens is one number of twice as many.
+ID_BITS = 20
 
 
 def gallop(driver: np.ndarray, longer: np.ndarray) -> np.ndarray:
@@ -86,18 +86,13 @@ class TokenTable:
         self.bytes = pa.array(pieces, pa.large_binary())
         self.sizes = np.array([len(p) for p in pieces], np.int64)
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        return joined(self.bytes, ids)
 
 
 def joined(parts: pa.Array, places: np.ndarray) -> bytes:
     """The chosen parts in a row."""
-    return b"".join(parts.take(pa.array(places)).to_pylist()) if len(places) < 8 else _buffer(parts.take(pa.array(places)))
-
-
-def _buffer(array: pa.Array) -> bytes:
-    offsets = np.frombuffer(array.buffers()[1], np.int64)[array.offset : array.offset + len(array) + 1]
-    return array.buffers()[2].to_pybytes()[offsets[0] : offsets[-1]]
+    taken = parts.take(pa.array(places))
+    size = np.frombuffer(taken.buffers()[1], np.int64)[len(taken)]
+    return taken.buffers()[2].slice(0, size).to_pybytes() if size else b""
 
 
 class Aligner:
@@ -118,64 +113,83 @@ class Aligner:
             TokenTable([tokens.get(i, "").encode() if i in special else bytes(map(of_symbol.__getitem__, tokens.get(i, ""))) for i in range(max(tokens) + 1)]),
             TokenTable([self._piece(i) for i in range(self.second.get_piece_size())]),
         )
-        # an id as it is printed before a further token of its group, the other tokenizer's part, and the next group
-        self.printed = [pa.array([f"{i}{mark}".encode() for mark in marks for i in range(len(t.sizes))], pa.large_binary()) for t, marks in zip(self.tables, (",|", ",;"), strict=True)]
+        # ids as they are printed inside a group, and at the end of its first and second half
+        self.printed = pa.array(
+            [f"{i}{mark}".encode() for t, marks in zip(self.tables, (",|", ",;"), strict=True) for mark in marks for i in range(len(t.sizes))],
+            pa.large_binary(),
+        )
 
     def _piece(self, number: int) -> bytes:
         if self.second.is_byte(number):
             return bytes([int(self.second.id_to_piece(number)[3:-1], 16)])
         return self.second.id_to_piece(number).replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers for each text; none where the bytes of
         either don't give the text back."""
         none = np.zeros(0, np.int64)
         first = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         second = self.second.encode(texts, num_threads=1)
-        for text, a, b in zip(texts, first, second, strict=True):
-            ids = np.array(a.ids, np.int64), np.array(b, np.int64)
-            whole = (" " + text).encode()
-            same = text and all(t.joined(i) == whole for t, i in zip(self.tables, ids, strict=True))
-            yield ids if same else (none, none)
-
-    def print_groups(self, ids: tuple[np.ndarray, np.ndarray], common: tuple[np.ndarray, np.ndarray]) -> bytes:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group, by tokenizer."""
-        sizes = [np.diff(np.flatnonzero(c), prepend=-1) for c in common]
-        table = pa.chunked_array(self.printed).combine_chunks()
-        a, b = (i + c * len(t.sizes) for i, c, t in zip(ids, common, self.tables, strict=True))
-        order = np.empty(len(a) + len(b), np.int64)
-        group = [np.repeat(np.arange(len(s)), s) for s in sizes]
-        before = [np.append(0, np.cumsum(s)) for s in sizes]
-        order[np.arange(len(a)) + before[1][group[0]]] = a
-        order[np.arange(len(b)) + before[0][group[1] + 1]] = b + len(self.printed[0])
-        return joined(table, order)[:-1]
-
-
-@lru_cache(1)
-def _aligner(byte_level: str, model: bytes) -> Aligner:
-    return Aligner(byte_level, model)
-
-
-def align(aligner: Aligner, texts: list[str]) -> Iterator[tuple[int, int, int, np.ndarray, str]]:
-    """For each text: tokens of both kinds, groups, all links as pairs of ids
-    (see ``PAIR``), and the SHA-256 of the groups."""
-    for ids in aligner.encode(texts):
+        ids = [
+            (np.array(a.ids, np.int64), np.array(b, np.int64)) if text else (none, none)
+            for text, a, b in zip(texts, first, second, strict=True)
+        ]
+        wholes = [(" " + text).encode() if text else b"" for text in texts]
+        if self._gives(ids, b"".join(wholes)):
+            return ids
+        return [i if self._gives([i], whole) else (none, none) for i, whole in zip(ids, wholes, strict=True)]
+
+    def _gives(self, ids: list[tuple[np.ndarray, np.ndarray]], text: bytes) -> bool:
+        return all(joined(t.bytes, np.concatenate(side)) == text for t, side in zip(self.tables, zip(*ids, strict=True), strict=True))
+
+    def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Aligns some texts together, as one: where a text ends, so do both
+        token lists. For each text: the numbers of tokens of both kinds and of
+        groups, and the SHA-256 of the groups. For all: pairs of ids that are
+        linked in a text, the number of the text and how often they are."""
+        found = self.encode(texts)
+        ids = [np.concatenate(side) for side in zip(*found, strict=True)]
+        starts = [np.cumsum([0, *(len(i) for i in side)]) for side in zip(*found, strict=True)]
+        ends = [np.cumsum(t.sizes[i]) for t, i in zip(self.tables, ids, strict=True)]
+        none = np.zeros(0, np.int64)
         if not len(ids[0]):
-            yield 0, 0, 0, ids[0], ""
-            continue
-        ends = [np.cumsum(t.sizes[i]) for t, i in zip(aligner.tables, ids, strict=True)]
+            return [np.zeros(len(texts), np.int64)] * 3, [""] * len(texts), none, none, none
         short = int(len(ends[1]) < len(ends[0]))
         first, last, common = overlaps(ends[short], ends[1 - short])
-        counts = last - first + 1
-        driver = np.repeat(ids[short], counts)
-        starts = np.cumsum(counts) - counts
-        other = ids[1 - short][np.arange(len(driver)) + np.repeat(first - starts, counts)]
-        links = driver * PAIR + other if short == 0 else other * PAIR + driver
         theirs = np.zeros(len(ends[1 - short]), bool)
         theirs[last[common]] = True
         both = (common, theirs) if short == 0 else (theirs, common)
-        digest = hashlib.sha256(aligner.print_groups(ids, both)).hexdigest()
-        yield len(ids[0]), len(ids[1]), int(common.sum()), links, digest
+        groups = np.append(0, np.cumsum(both[0]))[starts[0]]
+        counts = [np.diff(starts[0]), np.diff(starts[1]), np.diff(groups)]
+
+        links = last - first + 1
+        driver = np.repeat(np.arange(len(links)), links)
+        other = np.arange(len(driver)) + np.repeat(first - np.cumsum(links) + links, links)
+        a, b = (driver, other) if short == 0 else (other, driver)
+        number = np.repeat(np.arange(len(texts)), counts[0])[a]
+        pairs, times = np.unique((number << 2 * ID_BITS) | (ids[0][a] << ID_BITS) | ids[1][b], return_counts=True)
+        number, pairs = pairs >> 2 * ID_BITS, pairs & ((1 << 2 * ID_BITS) - 1)
+        return counts, self._digests(ids, starts, both), pairs, number, times
+
+    def _digests(self, ids: list[np.ndarray], starts: list[np.ndarray], common: tuple[np.ndarray, np.ndarray]) -> list[str]:
+        """SHA-256 of ``a1,a2|b1;a3|b2,b3``, the ids of each group by tokenizer, for each text."""
+        group = [np.cumsum(c) - c for c in common]
+        before = [np.append(0, np.flatnonzero(c) + 1) for c in common]
+        places = [np.arange(len(ids[0])) + before[1][group[0]], np.arange(len(ids[1])) + before[0][group[1] + 1]]
+        order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        offset = 0
+        for place, numbers, ends_group, table in zip(places, ids, common, self.tables, strict=True):
+            order[place] = offset + numbers + ends_group * len(table.sizes)
+            offset += 2 * len(table.sizes)
+        taken = self.printed.take(pa.array(order))
+        text = memoryview(taken.buffers()[2])
+        cuts = np.frombuffer(taken.buffers()[1], np.int64)[starts[0] + starts[1]].tolist()
+        return [hashlib.sha256(text[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+@lru_cache(1)
+def _aligner(byte_level: str, model: bytes) -> Aligner:
+    return Aligner(byte_level, model)
 
 
 def _parts(texts: list[str | None], size: int) -> Iterator[tuple[int, int]]:
@@ -207,23 +221,25 @@ def _align_blocks(byte_level, model, doc_type: pa.DataType):
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in _parts(texts, BLOCK):
-                rows, found, times = [], [], []
+                counts, digests, found, numbers, times = [], [], [], [], []
                 for a, b in _parts(texts[start:end], PART):
-                    for *counts, links, digest in align(aligner, [t or "" for t in texts[start + a : start + b]]):
-                        pairs, often = np.unique(links, return_counts=True)
-                        rows.append((*counts, digest))
-                        found.append(pairs)
-                        times.append(often.astype(np.int32))
+                    of_texts, hashes, pairs, number, often = aligner.align([t or "" for t in texts[start + a : start + b]])
+                    counts.append(of_texts)
+                    digests += hashes
+                    found.append(pairs)
+                    numbers.append(number + a)
+                    times.append(often.astype(np.int32))
                 pairs, places, holders = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-                offsets = pa.array(np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32))
+                offsets = pa.array(np.searchsorted(np.concatenate(numbers), np.arange(end - start + 1)).astype(np.int32))
                 count = end - start
-                columns = [pa.array(v) for v in zip(*rows, strict=True)]
+                columns = [pa.array(np.concatenate(c)) for c in zip(*counts, strict=True)]
                 none = pa.nulls(count, pa.list_(pa.int64())), pa.nulls(count, pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(count, block)),
                         batch.column(0).slice(start, count),
                         *columns,
+                        pa.array(digests),
                         pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.int32))),
                         pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(times))),
                         *none,
@@ -289,7 +305,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, model_path: str) -> Data
     pairs = aligned.where("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "texts")).alias("place", "p"))
     pairs = pairs.select("block", "place", F.col("p.pairs").alias("pair"), F.col("p.texts").alias("texts"))
     totals = pairs.groupBy("pair").agg(F.sum("texts").alias("count"))
-    first = F.shiftright("pair", 32)
+    first = F.shiftright("pair", ID_BITS)
     best = F.col("count") == F.max("count").over(Window.partitionBy("first"))
     totals = store(totals.withColumn("first", first).select("pair", "count", best.cast("int").alias("best")), "pair-counts")
     counted = pairs.join(totals, "pair").select(F.col("block").alias("of_block"), "place", "count", "best")
