@@ -208,8 +208,7 @@ def test_late_data_in_update_mode(spark, scratch):
     folder = run_folder(spark, "late-data")
     src = read_table_stream(spark, scratch, "records", 1)
     jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck", size="10 minutes", grace="5 minutes").awaitTermination()
-    stored = read_upserted(spark, f"{folder}/out", ["key", "window_start", "salt"])
-    final = {_start_minute(r.window_start): r.records for r in read_window_table(stored).collect()}
+    final = {_start_minute(r.window_start): r.records for r in read_window_table(spark, f"{folder}/out").collect()}
     assert final == {0: 3, 20: 1, 30: 1}
 
 
@@ -242,7 +241,7 @@ def test_global_join_sees_the_table_of_its_batch(spark, scratch):
     _write_batches(folder, [first])
     run = run_folder(spark, "global-refresh")
 
-    def load_table():
+    def load_table(batch_id):
         log = read_table(spark, scratch, "records")
         return latest_by_key(log.where(F.col("topic") == "ship_addresses"))
 

@@ -22,6 +22,8 @@ from tidelog.session import run_folder
 from tidelog.sources.tables import read_table_stream
 from tidelog.streaming import jobs
 from tidelog.streaming.sinks import read_appended, read_upserted
+from tidelog.streaming.versions import VersionedTable
+from tidelog.streaming.windows import read_window_table
 
 SCALE = "sf0.01"
 
@@ -53,7 +55,7 @@ def test_dispatch_by_town_in_time_order(spark, scratch):
     base = _split_records(scratch, by_time(4), 4)
     folder = run_folder(spark, "dispatch-towns")
     src = read_table_stream(spark, base, "records", 1)
-    jobs.start_dispatch_by_town(src, f"{folder}/out", f"{folder}/ck", salts=4).awaitTermination()
+    jobs.start_dispatch_by_town(src, f"{folder}/out", f"{folder}/ck").awaitTermination()
     got = read_upserted(spark, f"{folder}/out/dispatches", ["order_partition", "order_offset"], deleted="deleted")
     expected = duck(data_dir(SCALE)).execute(dispatch.ORDER_DISPATCH_TOWNS_SQL).df()
     assert_same_rows(got.select(*expected.columns).toPandas(), expected)
@@ -202,24 +204,44 @@ def test_sliding_windows_emit_batch_rows_once_passed(spark, scratch):
     assert {b for b in batch if (last - b[1]).days >= 1} <= emitted
 
 
-def test_salted_window_counts_add_up(spark, scratch):
-    from tidelog.streaming.windows import read_window_table
-
+def test_window_table_has_one_row_per_window(spark, scratch):
     base = _split_records(scratch, by_time(3), 3)
-    folder = run_folder(spark, "salted-windows")
+    folder = run_folder(spark, "window-table")
     src = read_table_stream(spark, base, "records", 1)
-    jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck", salts=4).awaitTermination()
-    got = read_window_table(read_upserted(spark, f"{folder}/out", ["key", "window_start", "salt"])).toPandas()
+    jobs.start_window_upsert(src, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    got = read_window_table(spark, f"{folder}/out").toPandas()
     assert_same_rows(got, windows.window_tumbling(spark, data_dir(SCALE)).toPandas())
 
 
-def test_salted_dispatch_join_equals_batch(spark, scratch):
-    base = _split_records(scratch, by_time(4), 4)
-    folder = run_folder(spark, "dispatch-salted")
-    src = read_table_stream(spark, base, "records", 1)
-    jobs.start_dispatch_join(src, f"{folder}/out", f"{folder}/ck", grace="2 days", salts=4).awaitTermination()
-    got = read_upserted(spark, f"{folder}/out", ["order_partition", "order_offset"], deleted="deleted").toPandas()
-    assert_same_rows(got, dispatch.order_dispatch_join(spark, data_dir(SCALE)).toPandas())
+def test_latest_table_keeps_one_row_per_live_key(spark, scratch):
+    """Also after a stop, and with versions of buckets removed on the way."""
+    src = os.path.join(data_dir(SCALE), "records.parquet")
+    folder = run_folder(spark, "latest-table")
+    for start, stop in ((0, 7), (7, 12)):
+        split_table(src, scratch, "records", by_offset_modulo(12), 12, start, stop)
+        stream = read_table_stream(spark, scratch, "records", 1)
+        jobs.start_latest_by_key(stream, f"{folder}/out", f"{folder}/ck", buckets=3).awaitTermination()
+    table = jobs.latest_table(spark, f"{folder}/out").read().where("current")
+    assert table.count() == table.select("key").distinct().count()
+    assert table.where("value is null").count() == 0
+    assert_same_rows(table.drop("current").toPandas(), changelog.address_table(spark, data_dir(SCALE)).toPandas())
+
+
+def test_repeated_batches_change_nothing(spark):
+    """A micro-batch that runs again gives the same version, and a reader's
+    repeated batch sees the same snapshot."""
+    folder = run_folder(spark, "versions")
+    table = VersionedTable(spark, f"{folder}/table", "key string, n long")
+    add = lambda old, new: old.unionByName(new).groupBy("bucket", "key").agg(F.sum("n").alias("n"))
+    batches = [[("a", 1, 0), ("b", 1, 1)], [("a", 2, 0)], [], [("c", 5, 1)]]
+    for number in (0, 1, 1, 2, 3, 3):
+        table.update(number, spark.createDataFrame(batches[number], "key string, n long, bucket int"), add, latest=number)
+        if number == 1:
+            assert {tuple(r) for r in table.pinned(f"{folder}/pins", 0).collect()} == {("a", 3), ("b", 1)}
+    assert {tuple(r) for r in table.read().collect()} == {("a", 3), ("b", 1), ("c", 5)}
+    assert {tuple(r) for r in table.pinned(f"{folder}/pins", 0).collect()} == {("a", 3), ("b", 1)}
+    assert {tuple(r) for r in table.pinned(f"{folder}/pins", 1).collect()} == {("a", 3), ("b", 1), ("c", 5)}
+    assert table.latest_time(1) == 0
 
 
 @pytest.mark.parametrize(

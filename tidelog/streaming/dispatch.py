@@ -1,158 +1,106 @@
-"""Streaming point-in-time dispatch join: per-key state across micro-batches.
-
-Orders and address records of one customer meet in one stateful group. The
-group keeps the address records that are still inside the grace period plus
-the newest older one (an address holds until it is replaced), and the orders
-that can still be revised. Each order is emitted as soon as it arrives, with
-the address current at its time among those seen; an address that arrives
-late but within the grace period re-emits the orders it changes (or a
-deletion, when the order now falls on a tombstone). Read as an upserted
-table, the output therefore converges to the batch join. Orders older than
-the watermark are final and leave the state.
-
-A customer with a large share of the orders can be spread over ``salts``
-groups: orders are split by their position, and the customer's address
-records, a small share of the data, are copied to every group.
+"""Streaming point-in-time dispatch join, one as-of join per micro-batch.
+
+Two stored tables carry the join from batch to batch: the addresses still in
+play (those inside the grace period and the newest older one of each customer,
+which holds until it is replaced) and the orders that can still be revised.
+Each order is emitted as soon as it arrives, with the address current at its
+time among those seen. An address that arrives late but within the grace period
+re-emits the orders it changes, or withdraws them if it is a tombstone. Read as
+an upserted table, the output therefore converges to the batch join. Orders
+older than the grace period are final.
+
+The join itself is the batch join, which spreads a customer with many orders
+over time buckets. A micro-batch costs in proportion to its own orders, the
+open orders of customers whose address it changes, and the addresses in play.
 """
 
 from __future__ import annotations
 
-import bisect
-import json
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("order_partition", T.IntegerType()),
-        T.StructField("order_offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("address", T.StringType()),
-        T.StructField("deleted", T.BooleanType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [T.StructField("addresses", T.StringType()), T.StructField("orders", T.StringType())]
-)
-SEPARATOR = " send to "
-
-
-def _emit_rows(key: str, rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(
-        rows, columns=["order_partition", "order_offset", "key", "_us", "value", "address", "deleted"]
-    )
-    frame["key"] = key
-    frame["timestamp"] = pd.to_datetime(frame["_us"], unit="us", utc=True)
-    return frame[["order_partition", "order_offset", "key", "timestamp", "value", "address", "deleted"]].astype(
-        {"order_partition": "int32", "order_offset": "int64", "deleted": "bool"}
-    )
-
-
-def _dispatch_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    customer = key[0]
-    if state.exists:
-        stored_addresses, stored_orders = state.get
-        addresses = [tuple(a) for a in json.loads(stored_addresses)]
-        orders = {(o[1], o[2]): o for o in json.loads(stored_orders)}
-    else:
-        addresses, orders = [], {}
-    watermark = state.getCurrentWatermarkMs() * 1000
-
-    if state.hasTimedOut:
-        new_addresses, new_orders = [], []
-    else:
-        frames = [b for b in batches if len(b)]
-        data = pd.concat(frames) if frames else pd.DataFrame(columns=["_kind", "partition", "offset", "_us", "value"])
-        known = {(a[2], a[1]) for a in addresses}
-        new_addresses, new_orders = [], []
-        for kind, part, off, us, value in data[["_kind", "partition", "offset", "_us", "value"]].itertuples(index=False):
-            part, off, us = int(part), int(off), int(us)
-            value = None if value is None or (isinstance(value, float) and value != value) else value
-            if kind == 0 and (part, off) not in known:
-                known.add((part, off))
-                new_addresses.append((us, off, part, value))
-            elif kind == 1 and (part, off) not in orders:
-                orders[(part, off)] = [us, part, off, value, None]
-                new_orders.append((part, off))
-        addresses.extend(new_addresses)
-        addresses.sort(key=lambda a: (a[0], a[1], a[2]))
 
-    order_keys = [(a[0], a[1], a[2]) for a in addresses]
+from tidelog.functions.timeutil import MICROS_PER_DAY, bucket_number, micros
+from tidelog.operators.asof import asof_join
+from tidelog.streaming.sinks import BATCH_COLUMN, write_batch
+from tidelog.streaming.versions import VersionedTable
 
-    def current(us: int):
-        i = bisect.bisect_right(order_keys, (us, float("inf"), float("inf"))) - 1
-        return addresses[i] if i >= 0 else None
-
-    affected = set(new_orders)
-    if new_addresses:
-        earliest = min(a[0] for a in new_addresses)
-        affected.update(k for k, o in orders.items() if o[0] >= earliest)
-
-    out = []
-    for k in affected:
-        us, part, off, value, emitted = orders[k]
-        match = current(us)
-        live = match is not None and match[3] is not None
-        signature = [match[0], match[1], match[2]] if live else None
-        if signature == emitted:
-            continue
-        if live:
-            out.append((part, off, customer, us, value + SEPARATOR + match[3], match[3], False))
-        elif emitted is not None:
-            out.append((part, off, customer, us, None, None, True))
-        orders[k][4] = signature
-
-    # Orders behind the watermark are final; keep the newest address older
-    # than the watermark, since it stays current until replaced.
-    if watermark > 0:
-        orders = {k: o for k, o in orders.items() if o[0] >= watermark}
-        older = [a for a in addresses if a[0] < watermark]
-        addresses = older[-1:] + [a for a in addresses if a[0] >= watermark]
-    if addresses or orders:
-        state.update((json.dumps(addresses), json.dumps(list(orders.values()))))
-        if orders:
-            state.setTimeoutTimestamp(max(o[0] for o in orders.values()) // 1000 + 1)
-    else:
-        state.remove()
-    if out:
-        yield _emit_rows(customer, out)
-
-
-def dispatch_stream(
-    records: DataFrame,
-    grace: str,
-    orders_topic: str = "purchase_orders",
-    addresses_topic: str = "ship_addresses",
-    salts: int = 1,
-) -> DataFrame:
-    """The dispatch join over a record stream holding both topics.
-
-    Returns a stream of dispatch changes: ``order_partition``,
-    ``order_offset``, ``key``, ``timestamp``, ``value``, ``address`` (the one
-    used) and ``deleted`` (true when an earlier dispatch row of that order is withdrawn). The
-    watermark ``grace`` must cover the disorder between the two topics.
-    """
-    keyed = records.where(F.col("key").isNotNull())
-    orders = keyed.where((F.col("topic") == orders_topic) & F.col("value").isNotNull()).select(
-        "key", "timestamp", F.lit(1).alias("_kind"), "partition", "offset", "value",
-        F.pmod(F.hash("partition", "offset"), F.lit(salts)).alias("_salt"),
-    )
-    addresses = keyed.where(F.col("topic") == addresses_topic).select(
-        "key", "timestamp", F.lit(0).alias("_kind"), "partition", "offset", "value",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-    )
-    both = orders.unionByName(addresses).withColumn("_us", F.unix_micros("timestamp"))
-    return (
-        both.withWatermark("timestamp", grace)
-        .groupBy("key", "_salt")
-        .applyInPandasWithState(
-            _dispatch_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+SEPARATOR = " send to "
+#: Parts of the address table; a batch rewrites those whose customers moved.
+BUCKETS = 32
+
+_RECORD = ["key", "timestamp", "partition", "offset", "value"]
+_ADDRESS = "key string, timestamp timestamp, partition int, offset long, value string"
+
+
+class DispatchJoin:
+    """The join's stored tables, below ``state``, and its step per micro-batch."""
+
+    def __init__(self, spark, state: str, grace_micros: int):
+        self.spark, self.grace = spark, grace_micros
+        self.addresses = VersionedTable(spark, f"{state}/addresses", _ADDRESS, keep=1)
+        self.orders = f"{state}/orders"
+
+    def _open_orders(self, batch_id: int, since: int, moved: DataFrame) -> DataFrame | None:
+        """Orders of earlier batches at or after ``since`` whose customer moved."""
+        try:
+            stored = self.spark.read.parquet(self.orders)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None  # no order came yet
+        recent = stored.where(
+            (F.col(BATCH_COLUMN) < batch_id) & (F.col("day") >= since // MICROS_PER_DAY) & (micros("timestamp") >= since)
+        )
+        return recent.join(moved, "key", "left_semi").select(*_RECORD)
+
+    def _keep_in_play(self, since: int):
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            rows = stored.unionByName(new).distinct()
+            recent = rows.where(micros("timestamp") >= since)
+            older = rows.where(micros("timestamp") < since).groupBy("bucket", "key")
+            newest = older.agg(F.max(F.struct("timestamp", "offset", "partition", "value")).alias("a"))
+            return recent.unionByName(newest.select("bucket", "key", "a.*"))
+
+        return merge
+
+    def process(self, orders: DataFrame, addresses: DataFrame, batch_id: int) -> DataFrame:
+        """Changes to the dispatch table from one micro-batch of ``orders`` and
+        ``addresses``: ``order_partition``, ``order_offset``, ``key``,
+        ``timestamp``, ``value``, ``address`` (the one used) and ``deleted``
+        (true when an earlier dispatch row of that order is withdrawn)."""
+        before = self.addresses.latest_time(batch_id)
+        in_play = self.addresses.read(batch_id - 1).withColumn("known", F.lit(True))
+        latest = orders.select("timestamp").union(addresses.select("timestamp")).agg(F.max(micros("timestamp"))).first()[0]
+        latest = max((t for t in (before, latest) if t is not None), default=0)
+
+        candidates = orders.select(*_RECORD, F.lit(False).alias("seen"))
+        if before is not None:
+            again = self._open_orders(batch_id, before - self.grace, addresses.select("key").distinct())
+            if again is not None:
+                candidates = candidates.union(again.withColumn("seen", F.lit(True)))
+        write_batch(orders.select(*_RECORD, bucket_number("timestamp", MICROS_PER_DAY).cast("int").alias("day")), self.orders, batch_id, ["day"])
+        # a redelivered address counts as known, so it changes nothing
+        joined = asof_join(
+            candidates,
+            in_play.unionByName(addresses.select(*_RECORD, F.lit(False).alias("known"))),
+            by=["key"],
+            left_time="timestamp",
+            right_time="timestamp",
+            right_order=["offset", "partition"],
+            right_values=["value", "known"],
+            left_identity=["partition", "offset", "seen"],
+        )
+        live = F.col("match.value").isNotNull()
+        changed = F.when(F.col("seen"), ~F.col("match.known")).otherwise(live)
+        hashed = F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        self.addresses.update(batch_id, addresses.select(*_RECORD, hashed), self._keep_in_play(latest - self.grace), latest)
+        return joined.where(changed).select(
+            F.col("partition").alias("order_partition"),
+            F.col("offset").alias("order_offset"),
+            "key",
+            "timestamp",
+            F.concat("value", F.lit(SEPARATOR), "match.value").alias("value"),
+            F.col("match.value").alias("address"),
+            (~live).alias("deleted"),
         )
-    )
