@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -152,3 +153,14 @@ def test_orders_with_trailing_content_or_huge_numbers_are_invalid(spark):
     values = [good, f" {good} ", good + "}", good + " junk {}", good + ",{}", good.replace('"qty":2', '"qty":3000000000')]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     assert [r.i for r in df.select("i", F.size(valid_orders("v")).alias("n")).where("n = 1").collect()] == [0, 1]
+
+
+def test_one_long_key_does_not_widen_the_others():
+    from tidelog.functions import keyhash
+
+    keys = ["k" * 300_000, None, "", *(f"key-{i}" * (i % 9) for i in range(2000))]
+    together = keyhash.murmur2_unsigned_batch(pd.Series(keys))
+    assert together[1] is pd.NA
+    alone = [keyhash.murmur2_unsigned_batch(pd.Series([k]))[0] for k in keys[2:300]]
+    assert together[2:300].tolist() == alone
+    assert max(len(k) for k in keys if k) * len(keys) > 100 * keyhash.MATRIX_BYTES

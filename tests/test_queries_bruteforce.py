@@ -10,7 +10,7 @@ import pytest
 
 from brute_force import decode, key_partition, split_lines
 from table_checks import data_dir
-from tidelog.plans import files, profiles, routing
+from tidelog.plans import files, profiles, routing, stored
 
 SCALES = ["sf0.01", "odd"]
 
@@ -198,7 +198,7 @@ def test_topic_file_lines(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_file_relay_laws(spark, scale):
     base = data_dir(scale)
-    rows = files.file_relay(spark, base).collect()
+    rows = stored.file_relay(spark, base).collect()
     texts = _latest_files(base, "landing/")
     inputs = Counter(line for t in texts.values() for line in split_lines(t))
     assert Counter(r.text for r in rows) == inputs

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir
-from tidelog.plans import changelog, dispatch, files, offsets, records, routing
+from tidelog.plans import changelog, dispatch, files, offsets, records, routing, stored
+from tidelog.session import work_root
 from tidelog.sources.sinks import merge_version, read_current, write_version
 
 SCALE = "odd"
@@ -81,7 +82,7 @@ def test_file_relay_writes_every_line_once(spark, scratch):
     out = files.run_file_relay(spark, base, scratch)
     files.run_file_relay(spark, base, scratch)
     texts = []
-    for path in glob.glob(os.path.join(out, "*", "*", "*.txt")):
+    for path in glob.glob(os.path.join(out, "*", "*.txt")):
         with open(path, encoding="utf-8", newline="") as f:
             texts.extend(f.read().split("\n")[:-1])
     expected = [r.value for r in files.new_landed_lines(spark, base).collect()]
@@ -100,7 +101,8 @@ def test_topic_files_hold_values_in_offset_order(spark, scratch):
         with open(path, encoding="utf-8", newline="") as f:
             got = f.read().split("\n")[:-1]
         assert got == [lines[i] for i in range(1, len(lines) + 1)]
-    assert skipped.agg(F.sum("skipped")).first()[0] >= 0
+    nulls = spark.read.parquet(f"{base}/records.parquet").where("topic = 'app_events' and value is null")
+    assert skipped.agg(F.coalesce(F.sum("skipped"), F.lit(0))).first()[0] == nulls.select("partition", "offset").distinct().count()
 
 
 def test_appends_continue_offsets(spark, scratch):
@@ -175,6 +177,15 @@ def test_writers_round_trip(spark, scratch):
     assert spark.read.parquet(out("produced")).count() == produced.count()
 
 
+def test_pinned_producer_lists_rejected_records(spark):
+    base = data_dir(SCALE)
+    produced = stored.produce_pinned(spark, base)
+    assert produced.where("key is null").count() == 0
+    lists = glob.glob(os.path.join(work_root(spark), "tidelog", "rejected-records", "*"))
+    listed = spark.read.parquet(max(lists, key=os.path.getmtime))
+    assert_same_rows(listed.toPandas(), routing.rejected_null_keys(spark, base).toPandas())
+
+
 def test_writers_refuse_an_existing_folder(spark, scratch):
     # scratch exists already: writing into it must fail rather than replace it
     with pytest.raises(Exception):
@@ -224,4 +235,5 @@ def test_rotated_file_is_read_again_as_it_grows(spark, scratch):
         "connector string, filename string, position long, stored_ts timestamp",
     ).write.parquet(f"{scratch}/source_positions.parquet")
     assert run(10, 2) == []
+    assert [tuple(r) for r in files.positions_beyond_end(spark, f"{scratch}/work").collect()] == [(path, 500, 10)]
     assert run(12, 3) == ["3-10", "3-11"]

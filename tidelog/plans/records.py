@@ -233,19 +233,24 @@ def write_deduplicated(spark: SparkSession, base_dir: str, table_dir: str) -> st
     return write_version(deduplicated_records(spark, base_dir), table_dir, partition_by=["topic"])
 
 
-def append_routed(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
-    """Append every log record, key and value unchanged, to the topic its
-    value routes it to, keeping its partition number."""
-    from tidelog.sources.sinks import append_to_log
-
+def routed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log record, key and value unchanged, with the topic its value
+    routes it to and its old offset ``src_offset``."""
     records = select_topics(read_table(spark, base_dir, "records"), LOG)
     distinct = distinct_records(records, "timestamp", "key", "value", "headers")
     rules = [(F.col("value").startswith(prefix), topic) for prefix, topic in LOG_ROUTES]
-    routed = route_by_value(distinct, rules, LOG_DEFAULT_ROUTE).select(
+    return route_by_value(distinct, rules, LOG_DEFAULT_ROUTE).select(
         F.col("target_topic").alias("topic"), "partition", "key", "value", "timestamp", "headers",
         F.col("offset").alias("src_offset"),
     )
-    return append_to_log(spark, routed, log_dir, ["src_offset"])
+
+
+def append_routed(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
+    """Append every log record to the topic its value routes it to, keeping its
+    partition number."""
+    from tidelog.sources.sinks import append_to_log
+
+    return append_to_log(spark, routed_records(spark, base_dir), log_dir, ["src_offset"])
 
 
 def write_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> None:

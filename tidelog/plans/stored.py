@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.plans import changelog, corrections, dispatch, files, groups, offsets, records, routing
-from tidelog.session import materialize, run_folder
-from tidelog.sources.sinks import read_current
+from tidelog.session import materialize, run_folder, store
+from tidelog.sources.sinks import append_to_log, read_current
 
 _RECORD = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -47,8 +47,9 @@ def dedupe_redelivered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the keyed orders by partition."""
-    routing.write_partitioned_by_key(spark, base_dir, f"{run_folder(spark, 'partition-by-key')}/records")
-    return routing.partition_by_key(spark, base_dir)
+    table = f"{run_folder(spark, 'partition-by-key')}/records"
+    routing.write_partitioned_by_key(spark, base_dir, table)
+    return spark.read.parquet(table).select("partition", "offset", "key", "new_partition")
 
 
 def repartition_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,14 +66,16 @@ def typed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_log_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Appends every log record to the topic its value names."""
-    records.append_routed(spark, base_dir, f"{run_folder(spark, 'route')}/log")
-    return records.route_log_by_value(spark, base_dir)
+    routed = store(records.routed_records(spark, base_dir), "routed-records")
+    append_to_log(spark, routed, f"{run_folder(spark, 'route')}/log", ["src_offset"])
+    return routed.select("partition", F.col("src_offset").alias("offset"), F.col("topic").alias("target_topic"))
 
 
 def dispatch_by_town(spark: SparkSession, base_dir: str) -> DataFrame:
     """Appends every dispatch record to the topic of its town."""
-    dispatch.append_dispatch_by_town(spark, base_dir, f"{run_folder(spark, 'dispatch-by-town')}/log")
-    return dispatch.dispatch_by_town(spark, base_dir)
+    sent = store(dispatch.town_dispatches(spark, base_dir), "town-dispatches")
+    append_to_log(spark, sent, f"{run_folder(spark, 'dispatch-by-town')}/log", ["order_offset"])
+    return sent.select(F.col("partition").alias("order_partition"), "order_offset", "key", "town")
 
 
 def dispatch_console_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +112,8 @@ def console_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes one text file for each partition of the log topic."""
+    """Writes one text file for each partition of the log topic, and counts the
+    values that were null."""
     files.write_topic_files(spark, base_dir, f"{run_folder(spark, 'topic-files')}/text")
     return files.topic_file_lines(spark, base_dir)
 
@@ -127,9 +131,9 @@ def new_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def file_relay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Moves landing-file lines through a topic into text files."""
-    files.run_file_relay(spark, base_dir, run_folder(spark, "file-relay"))
-    return files.file_relay(spark, base_dir)
+    """Moves landing-file lines through a topic into text files, and returns the
+    lines of those files."""
+    return files.written_lines(spark, files.run_file_relay(spark, base_dir, run_folder(spark, "file-relay")))
 
 
 def offsets_for_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +168,9 @@ def produce_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def produce_pinned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Appends the accepted records; those without a key are listed apart."""
     columns = ["src_partition", "src_offset", "key", "partition", "offset"]
+    store(routing.rejected_null_keys(spark, base_dir), "rejected-records")
     return _produced(spark, routing.place_pinned(spark, base_dir), routing.ORDERS, columns)
 
 

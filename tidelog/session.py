@@ -6,11 +6,13 @@ import os
 import re
 import tempfile
 import uuid
+import weakref
 import zipfile
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, app_name: str = "tidelog", **conf: str) -> SparkSession:
@@ -53,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
     executors; the package is zipped once and distributed with
     ``addPyFile``, unless it was already shipped to this context.
     """
-    context = id(spark.sparkContext._jsc)
+    context = spark.sparkContext
     if context in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
