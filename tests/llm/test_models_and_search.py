@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -152,6 +153,35 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_ids_made_from_headings_stay(spark):
+    body = (
+        '<article><h2 id="search-algorithms">Search {0}</h2><p class="notice">Take care {0}</p><section id="menu-design"><p>Menus {0}</p></section>'
+        '<h2 id="related">Related</h2><p>Work {0}</p><div class="share-links">Share {0}</div></article>'
+    )
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page(i, body.format(i))) for i in range(12)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Search {i} Take care {i} Menus {i} Related Work {i}" for i in range(12)}
+
+
+@pytest.mark.parametrize("html", ["<a ", "<div>", "<p>x<b>y", "<!x", "</a ", "<a title='", "<p class=x>"])
+def test_odd_pages_take_time_in_proportion(html):
+    def seconds(size: int) -> float:
+        start = time.process_time()
+        page_text.main_text(html * (size // len(html)), {})
+        return time.process_time() - start
+
+    seconds(1 << 17)
+    assert seconds(1 << 20) < 30 * seconds(1 << 17) + 1
+
+
+def test_long_words_are_merged_in_time(small_vocabulary):
+    with open(small_vocabulary, encoding="utf-8") as file:
+        definition = file.read()
+    word = "thethinganda" * 20_000
+    ids = tokens.Vocabulary(definition).merge(word.encode())
+    assert ids == Tokenizer.from_str(definition).encode(word, add_special_tokens=False).ids
+
+
 def test_articles_keep_what_recurs_in_them(spark):
     # made-up recipes with standing subheadings, and a host where most pages are copies of one
     body = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt {0}</p><div><h2>Method</h2></div><p>Stir {0}</p><div class=box><p>Made with love</p></div></article>"

@@ -134,3 +134,16 @@ def test_sources_of_nearly_half_junk_keep_only_ordinary_texts(spark):
         rows.append((i, " ".join(w + "###" for w in words) if i % 5 < 2 else " ".join(words), "en", "s"))
     judged = quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert {r.doc_id for r in judged.where("not kept").collect()} == {i for i in range(1000) if i % 5 < 2}
+
+
+def test_small_junk_sources_are_judged_by_their_language(spark):
+    import random
+
+    # made-up texts; every text of the small source holds symbols at every word
+    rng = random.Random(6)
+    rows = []
+    for i in range(700):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(60, 200))]
+        rows.append((i, " ".join(w + "###" for w in words) if i < 80 else " ".join(words), "en", "junk" if i < 80 else f"s{i % 2}"))
+    judged = quality.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(80))

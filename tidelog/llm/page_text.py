@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidelog.session import materialize, ship_package
 
-#: Nodes on fewer pages than this say nothing about the site.
-MIN_PAGES = 8
+#: A node is weighed as if this many more pages had it, each with new content,
+#: so that what a few pages share isn't taken for the site's frame at once.
+PRIOR_PAGES = 2
 #: Nodes of less importance are cut.
 LEAST_IMPORTANCE = 0.2
 #: Weight of a node's own style against that of what stands below it.
@@ -32,16 +33,16 @@ DECAY = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|textarea|noscript|template|svg|iframe|select|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements that are never part of an article.
 FRAME_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Words in a class, id or role that name such parts.
+#: Words in a class or role that name such parts, and ids that do as a whole.
 FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
@@ -53,6 +54,8 @@ FRAME_WORDS = {
 MAIN_TAGS = {"article", "main"}
 #: Elements of an article that can hold parts of the site's frame.
 CONTAINER_TAGS = {"div", "section"}
+#: The same, by their names: an article's headings and paragraphs belong to it whatever they are called.
+NAMED_TAGS = {*CONTAINER_TAGS, "ul", "ol", "table"}
 HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements inside a line: they don't separate text.
 INLINE_TAGS = {
@@ -70,66 +73,82 @@ class Node:
 
     __slots__ = ("tag", "path", "frame", "main", "children", "texts")
 
-    def __init__(self, tag: str, style: str, parent: Node | None):
+    def __init__(self, tag: str, style: str, hint: bool, parent: Node | None):
         self.tag = tag
-        words = set(re.split(r"[^a-z0-9]+", style.lower())) if style else ()
         self.path = xxhash.xxh64_intdigest(f"{tag}.{style}", parent.path if parent else 0) >> 1
         self.main = tag in MAIN_TAGS or bool(parent and parent.main)
         self.frame = (
             bool(parent and parent.frame)
             or tag in FRAME_TAGS
             or (tag == "header" and not self.main)
-            or not FRAME_WORDS.isdisjoint(words)
+            or (hint and tag not in HEADING_TAGS and (tag in NAMED_TAGS or not self.main))
         )
         self.children: list[Node] = []
         self.texts: list[tuple[int, str]] = []
 
 
+def _names(attributes: str) -> tuple[str, bool]:
+    """Class and role of an element, and whether its names hint at the site's
+    frame. An id is often made from a heading, so it counts only as a whole."""
+    style, hint = [], False
+    for name, *values in _NAMES.findall(attributes) if "=" in attributes else ():
+        value = next(filter(None, values), "").lower()
+        if name.lower() == "id":
+            hint |= value in FRAME_WORDS
+        else:
+            style.append(value)
+            hint |= not FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value))
+    return " ".join(style), hint
+
+
 def parse(html: str) -> list[Node]:
     """The page's elements in the order in which they start, the root first.
     Each has its own stretches of text with their places in the page."""
-    root = Node("html", "", None)
+    root = Node("html", "", False, None)
     nodes, stack, at, place = [root], [root], 0, 0
-    pending = ""
+    opened: Counter = Counter()
+    pending: list[str] = []
 
     def close_text() -> None:
-        nonlocal pending, place
-        text = " ".join(unescape(pending).split())
+        nonlocal place
+        text = " ".join(unescape("".join(pending)).split())
         if text:
             stack[-1].texts.append((place, text))
             place += 1
-        pending = ""
+        pending.clear()
+
+    def close() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
 
     for token in _TOKEN.finditer(html):
-        pending += html[at : token.start()]
+        pending.append(html[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
-        style = ""
-        if "=" in token["attributes"]:
-            style = " ".join(a or b or c for a, b, c in _CLASS.findall(token["attributes"]))
-        if tag in INLINE_TAGS and not any(n.tag == tag for n in stack[1:]):
-            words = re.split(r"[^a-z0-9]+", style.lower()) if style else ()
-            if FRAME_WORDS.isdisjoint(words) or tag in VOID_TAGS:
-                continue
+        style, hint = _names(token["attributes"])
+        if tag in INLINE_TAGS and not opened[tag] and (not hint or stack[-1].main or tag in VOID_TAGS):
+            continue
         close_text()
         if tag in VOID_TAGS:
             continue
         if token["end"]:
-            if any(n.tag == tag for n in stack[1:]):
-                while stack.pop().tag != tag:
+            if opened[tag]:
+                while close() != tag:
                     pass
             continue
         for tags in SIBLING_TAGS:
             if tag in tags and stack[-1].tag in tags:
-                stack.pop()
-        node = Node(tag, style, stack[-1])
+                close()
+        node = Node(tag, style, hint, stack[-1])
         stack[-1].children.append(node)
         nodes.append(node)
         if not token["attributes"].endswith("/"):
             stack.append(node)
-    pending += html[at:]
+            opened[tag] += 1
+    pending.append(html[at:])
     close_text()
     return nodes
 
@@ -168,10 +187,10 @@ def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """For each host and node of its style tree on ``MIN_PAGES`` pages or more
-    the entropy of its texts and of its builds, each from 0 (always the same)
-    to 1 (never the same). Copies of a page count once. ``pages`` has host and
-    html."""
+    """For each host and node of its style tree that occurs twice or more the
+    entropy of its texts and of its builds, each from 0 (always the same) to 1
+    (never the same), with ``PRIOR_PAGES`` more of new content. Copies of a
+    page count once. ``pages`` has host and html."""
     listed = pages.select("host", "html").mapInArrow(
         _list_nodes, "host string, page bigint, nodes array<struct<node bigint, kind string, value bigint, n bigint>>"
     )
@@ -180,9 +199,9 @@ def node_importance(pages: DataFrame) -> DataFrame:
     by_kind = values.groupBy("host", "node", "kind").agg(
         F.sum("n").alias("total"), F.sum(F.col("n") * F.log("n")).alias("repeated")
     )
-    entropy = 1 - F.col("repeated") / (F.col("total") * F.log("total"))
+    entropy = 1 - F.col("repeated") / F.log("total") / (F.col("total") + PRIOR_PAGES)
     return (
-        by_kind.where(F.col("total") >= MIN_PAGES)
+        by_kind.where("total > 1")
         .groupBy("host", "node")
         .agg(
             F.max(F.when(F.col("kind") == "text", entropy)).alias("text"),

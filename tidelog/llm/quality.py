@@ -25,8 +25,9 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Smaller groups of a language and source are judged with the rest of their language.
-MIN_GROUP = 200
+#: A text's distance from its source is mixed with that from its whole language,
+#: which weighs as much as this many texts of the source.
+LANGUAGE_WEIGHT = 200
 #: Share of a group that its estimate rests on; the others may be outliers.
 MAJORITY = 0.5
 #: Concentration steps; each lowers the determinant, and a few suffice.
@@ -194,21 +195,19 @@ class OrdinaryTexts:
     """What texts of each language and source look like.
 
     ``statistics`` has the columns lang, source and stats (``text_statistics``)
-    of every text. Groups under ``MIN_GROUP`` texts are pooled by language.
+    of every text. Each language is estimated from all its texts, and each of
+    its sources by itself.
     """
 
     def __init__(self, statistics: DataFrame):
         judged = statistics.where(~base_failed(F.col("stats")))
-        both, alone = _group(F.col("lang"), F.col("source")), _group(F.col("lang"))
-        self.large = materialize(
-            judged.groupBy(both.alias("group")).count().where(F.col("count") >= MIN_GROUP).select("group")
-        )
-        self.n_large = self.large.count()
-        rows = materialize(self._grouped(judged).select("group", _features(F.col("stats")).alias("x")))
+        groups = F.array(_group(F.col("lang"), F.col("source")), _group(F.col("lang")))
+        rows = materialize(judged.select(F.explode(groups).alias("group"), _features(F.col("stats")).alias("x")))
         # start from the texts near the medians of their group, each feature by itself
         medians = materialize(
             rows.groupBy("group").agg(
-                F.array(*(F.percentile_approx(F.get("x", F.lit(i)), 0.5) for i in range(_N))).alias("medians")
+                F.array(*(F.percentile_approx(F.get("x", F.lit(i)), 0.5) for i in range(_N))).alias("medians"),
+                F.count("*").alias("size"),
             )
         )
         self.n_groups = medians.count()
@@ -226,25 +225,24 @@ class OrdinaryTexts:
             near = _with_group(rows, self.estimates, self.n_groups).select(
                 "group", "x", _distance(F.col("x"), F.col("estimate")).alias("far")
             )
-
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the key of the group that judges them."""
-        keyed = rows.withColumn("group", _group(F.col("lang"), F.col("source")))
-        large = self.large.withColumn("large", F.lit(True))
-        return _with_group(keyed, large, self.n_large).withColumn(
-            "group", F.when(F.col("large"), F.col("group")).otherwise(_group(F.col("lang")))
-        )
+        self.groups = materialize(_with_group(self.estimates, medians.select("group", "size"), self.n_groups))
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """``rows`` (lang, source, stats and more) with ``distance``, the
-        squared distance from the ordinary texts of the group, and ``kept``.
-        A text whose group has no estimate is judged by the fixed limits."""
-        judged = _with_group(self._grouped(rows), self.estimates, self.n_groups)
-        distance = F.when(~base_failed(F.col("stats")), _distance(_features(F.col("stats")), F.col("estimate")))
+        squared distance from the ordinary texts of the source and its
+        language, and ``kept``. A small source is judged mostly by its
+        language, a large one mostly by itself."""
+        x = _features(F.col("stats"))
+        judged = _with_group(rows.withColumn("group", _group(F.col("lang"), F.col("source"))), self.groups, self.n_groups)
+        judged = judged.withColumnsRenamed({"estimate": "of_source", "size": "source_size"})
+        judged = _with_group(judged.withColumn("group", _group(F.col("lang"))), self.groups, self.n_groups)
+        mixed = (_distance(x, F.col("of_source")) * F.col("source_size") + _distance(x, F.col("estimate")) * LANGUAGE_WEIGHT) / (
+            F.col("source_size") + LANGUAGE_WEIGHT
+        )
         return (
-            judged.withColumn("distance", distance)
+            judged.withColumn("distance", F.when(~base_failed(F.col("stats")), mixed))
             .withColumn("kept", ~base_failed(F.col("stats")) & (F.coalesce("distance", F.lit(0.0)) <= LIMIT))
-            .drop("group", "large", "estimate")
+            .drop("group", "of_source", "source_size", "estimate", "size")
         )
 
 

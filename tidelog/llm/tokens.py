@@ -18,6 +18,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -79,20 +80,25 @@ class Vocabulary:
         """Ids of a word: the first pair that the vocabulary merges earliest
         becomes one symbol, again and again."""
         ids = [*(self.inner[b] for b in word[:-1]), self.last[word[-1]]]
-        none = (len(self.merges), -1)
-        ranks = [self.merges.get(pair, none) for pair in zip(ids, ids[1:], strict=False)]
-        while ranks:
-            best = min(ranks)
-            if best is none or best[1] < 0:
-                break
-            i = ranks.index(best)
-            ids[i : i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = self.merges.get((ids[i], ids[i + 1]), none)
-        return ids
+        after = [*range(1, len(ids)), -1]
+        before = [*range(-1, len(ids) - 1)]
+        pairs = zip(ids, ids[1:], strict=False)
+        waiting = [(self.merges[pair][0], i) for i, pair in enumerate(pairs) if pair in self.merges]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            found = self.merges.get((ids[i], ids[j])) if j >= 0 else None
+            if found is None or found[0] != rank:
+                continue  # one of the two was merged meanwhile
+            ids[i], ids[j] = found[1], -1
+            after[i], after[j] = after[j], -1
+            if after[i] >= 0:
+                before[after[i]] = i
+            for a in (before[i], i):
+                if a >= 0 and after[a] >= 0 and (pair := self.merges.get((ids[a], ids[after[a]]))):
+                    heappush(waiting, (pair[0], a))
+        return [i for i in ids if i >= 0]
 
     def pieces(self, text: str) -> Iterator[list[str] | int]:
         """The words of a text, some at a time, and the ids of special tokens
