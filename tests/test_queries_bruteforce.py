@@ -10,7 +10,7 @@ import pytest
 
 from brute_force import decode, key_partition, split_lines
 from table_checks import data_dir
-from tidelog.plans import files, profiles, routing, stored
+from tidelog.plans import files, profiles, routing, search, stored
 
 SCALES = ["sf0.01", "odd"]
 
@@ -240,3 +240,27 @@ def test_approx_value_length_quantiles(spark, scale):
             below = sum(1 for x in ls if x < v)
             at_or_below = sum(1 for x in ls if x <= v)
             assert below <= (q + 0.01) * N and at_or_below >= (q - 0.01) * N
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_search_index(spark, scale):
+    import unicodedata
+
+    import regex
+
+    base = data_dir(scale)
+    expected = defaultdict(set)
+    for r in spark.read.parquet(f"{base}/records.parquet").where("topic <> 'ship_addresses' and value is not null").collect():
+        for word in regex.findall(r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*", unicodedata.normalize("NFC", r.value).lower()):
+            expected[r.topic, r.partition, word].add(r.offset)
+    found = search.search_index(spark, base).collect()
+    assert {(r.topic, r.partition, r.word): r.offsets for r in found} == {k: sorted(v) for k, v in expected.items()}
+    assert len(found) == len(expected)
+
+
+def test_search_for_one_word(spark, scratch):
+    # made-up records; the two forms of the last letter of cafe are the same word
+    rows = [("t", 0, 5, "GET /Café"), ("t", 0, 3, "cafe\u0301 cafe"), ("t", 1, 1 << 21, "CAFÉ"), ("t", 1, 7, "-café-"), ("t", 1, 8, None)]
+    search.write_index(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), f"{scratch}/index")
+    found = {(r.partition, tuple(r.offsets)) for r in search.read_index(spark, f"{scratch}/index", "Café").collect()}
+    assert found == {(0, (3, 5)), (1, (7, 1 << 21))}

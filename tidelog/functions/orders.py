@@ -10,6 +10,8 @@ runs as a JVM expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,19 +45,19 @@ def parse_payload(value: Column | str) -> Column:
     return F.when(text.startswith("{") & text.endswith("}"), payload)
 
 
-def valid_orders(value: Column | str) -> Column:
+def valid_orders(value: Column | str, names: Sequence[str] | None = None) -> Column:
     """A zero- or one-element array holding the typed order fields of
-    ``value`` when it is a valid order payload.
+    ``value`` when it is a valid order payload. With ``names``, only those
+    fields are needed and returned.
 
     Use it with ``inline``: the payload is parsed once per row inside the
     generator, whereas a filter on a parsed column would be rewritten to
     parse again for every check.
     """
     parsed = F.array(parse_payload(value).alias("v"))
-    kept = F.filter(parsed, lambda v: is_valid_order(v))
-    return F.transform(
-        kept, lambda v: F.struct(*[order_field(v, name).alias(name) for name, _, _ in ORDER_FIELDS])
-    )
+    names = names or [name for name, _, _ in ORDER_FIELDS]
+    kept = F.filter(parsed, lambda v: is_valid_order(v, names))
+    return F.transform(kept, lambda v: F.struct(*[order_field(v, name).alias(name) for name in names]))
 
 
 def order_ids(value: Column | str) -> Column:
@@ -81,10 +83,11 @@ def _has_type(payload: Column, name: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def is_valid_order(payload: Column) -> Column:
-    """True when the parsed payload has every order field with its type."""
+def is_valid_order(payload: Column, names: Sequence[str] | None = None) -> Column:
+    """True when the parsed payload has every order field (or each of
+    ``names``) with its type."""
     cond = payload.isNotNull() & F.schema_of_variant(payload).startswith("OBJECT")
-    for name, kind, _ in ORDER_FIELDS:
+    for name, kind, _ in (f for f in ORDER_FIELDS if names is None or f[0] in names):
         # a number too large for its column makes the order invalid
         cond = cond & F.coalesce(_has_type(payload, name, kind), F.lit(False)) & order_field(payload, name).isNotNull()
     return F.coalesce(cond, F.lit(False))

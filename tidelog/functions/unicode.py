@@ -1,7 +1,6 @@
-"""Unicode normalization of short strings (keys), vectorized with pandas.
+"""Unicode normalization in Arrow batches, which Spark has no function for.
 
-Spark has no built-in Unicode normalization. This Arrow-batched helper runs
-only over distinct keys, never over whole records.
+Use it on distinct keys, and on those texts only that aren't plain ASCII.
 """
 
 from __future__ import annotations
@@ -28,3 +27,9 @@ def folded_key(key: Column | str) -> Column:
     """NFC form of ``key``, trimmed of white space, lower-cased by Unicode
     default rules: keys that look the same to a person map to one value."""
     return _folded_key(F.col(key) if isinstance(key, str) else key)
+
+
+@F.pandas_udf(T.StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """NFC form of texts: one character where a letter and its mark have one."""
+    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
