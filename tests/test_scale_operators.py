@@ -106,3 +106,17 @@ def test_sliding_counts_match_brute_force(spark, events):
     for k, s in events:
         expected[(k, ts(s).replace(tzinfo=None))] = sum(1 for kk, x in events if kk == k and s - 600 <= x <= s)
     assert got == expected
+
+
+def test_first_commit_past_an_offset():
+    """Against a plain search, with commits that fall back."""
+    import numpy as np
+
+    from tidelog.operators.progress import first_commit_past
+
+    rng = np.random.default_rng(2)
+    for count in (1, 2, 7, 64, 100):
+        at, committed = np.sort(rng.integers(0, 50, count)), rng.integers(0, 40, count)
+        times, offsets = rng.integers(-5, 55, 300), rng.integers(0, 42, 300)
+        expected = [next((i for i in range(count) if at[i] >= t and committed[i] > o), count) for t, o in zip(times, offsets, strict=True)]
+        assert first_commit_past(times, offsets, at, committed).tolist() == expected
