@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from tidelog.llm.keys import row_key
-from tidelog.session import materialize, run_folder, ship_package
+from tidelog.session import materialize, ship_package, store
 
 #: Bytes hashed for an anchor.
 GRAM = 32
@@ -353,17 +353,14 @@ def find_repeats(rows: DataFrame, *lengths: int) -> DataFrame:
 
     Joined back to the same ``rows`` as a whole, the result lets Spark use one
     shuffle of the texts for both joins."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    # a table takes a quarter of a checkpoint's room: most columns repeat or are small
-    saved = run_folder(spark, "repeats")
-    (
+    ship_package(rows.sparkSession)
+    # saved as tables, which take a quarter of a checkpoint's room: most columns repeat or are small
+    runs = store(
         rows.select("key", F.col("row.text").alias("text"))
         .where(F.length("text") >= min(lengths))
-        .mapInArrow(_find_runs(lengths), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint, length bigint")
-        .write.parquet(saved)
+        .mapInArrow(_find_runs(lengths), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint, length bigint"),
+        "repeats",
     )
-    runs = spark.read.parquet(saved)
     run = ["anchor", "content", "n"]
     all_kinds = runs.groupBy(*run).agg(F.count("*").alias("copies"))
     repeated = (
@@ -375,7 +372,7 @@ def find_repeats(rows: DataFrame, *lengths: int) -> DataFrame:
     kinds = all_kinds.join(repeated, "anchor").select(
         *run, "copies", F.expr("kinds > 1 and alone > 0").alias("mixed"), (F.col("kinds") > MAX_RUNS).alias("hot")
     )
-    marked = materialize(runs.join(kinds, run))
+    marked = store(runs.join(kinds, run), "repeats")
     equal = marked.where("copies > 1").select("key", "length", "start", (F.col("start") + F.col("n") - 1 + F.col("length")).alias("end"))
 
     each = marked.where("mixed").groupBy(*run).agg(F.min(F.struct("key", "start", "n", "length", "anchor", "hot")).alias("first"))
