@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.plans import changelog, corrections, dispatch, files, groups, offsets, records, routing
+from tidelog.plans import changelog, corrections, dispatch, erasure, files, groups, offsets, records, routing
 from tidelog.session import materialize, run_folder, store
 from tidelog.sources.sinks import append_to_log, read_current
 
@@ -32,6 +32,11 @@ def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_current(spark, table).select(*_RECORD)
 
 
+def erase_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes log and landed files without deleted customers; reports what was erased."""
+    return erasure.erase_customers(spark, base_dir, run_folder(spark, "erasure"))
+
+
 def compact_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The compacted topics as stored."""
     table = f"{run_folder(spark, 'compaction')}/records"
