@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -10,6 +12,7 @@ from odd_texts import odd_documents
 from pyspark.sql import functions as F
 
 from tidelog.llm import pii, quality, secret_scan
+from tidelog.llm.spans import overlaps
 
 
 def rows_by_text(frame, docs):
@@ -34,16 +37,47 @@ def test_secrets_by_form(spark):
 
 
 def test_random_strings_are_found_and_allowed_ones_left_out(spark):
-    # made-up strings; the last three are a UUID, a digest of public data and a word
+    # made-up strings; the second to fourth are a UUID, a digest of public data and a word
     texts = [
         "x Zx9Qw3Lm7Tp2Vb8Nc5Rk1 y",
         "id 123e4567-e89b-12d3-a456-426614174000",
         "sha256: Zx9Qw3Lm7Tp2Vb8Nc5Rk1Yd",
         "antidisestablishmentarianism",
+        "key qzjxkvbwpfmghyuclrtdnaoeis and a-slug-of-many-quick-brown-words",
+        "my_secret=Zx9Qw3Lm7Tp2Vb8Nc5Rk1 Zx9Qw3Lm7Tp2Vb8Nc5Rk2",
     ]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: [f.text for f in r.findings] for r in secret_scan.scan_secrets(docs).collect()}
-    assert found == {0: ["Zx9Qw3Lm7Tp2Vb8Nc5Rk1"], 1: [], 2: [], 3: []}
+    assert found == {
+        0: ["Zx9Qw3Lm7Tp2Vb8Nc5Rk1"],
+        1: [],
+        2: [],
+        3: [],
+        4: ["qzjxkvbwpfmghyuclrtdnaoeis"],
+        5: ["secret=Zx9Qw3Lm7Tp2Vb8Nc5Rk1", "Zx9Qw3Lm7Tp2Vb8Nc5Rk2"],
+    }
+
+
+def test_overlaps_are_those_of_a_full_comparison(spark):
+    spans = [(2, 4), (4, 5), (9, 20), (30, 31), (40, 50)]
+    queries = [(a, b) for a in range(55) for b in (a + 1, a + 3, a + 30)]
+    rows = [(spans[:n], q) for n in range(6) for q in queries]
+    frame = spark.createDataFrame(rows, "spans array<struct<start:int,end:int>>, q struct<start:int,end:int>")
+    for row in frame.withColumn("hit", overlaps(F.col("spans"), F.col("q"))).collect():
+        assert row.hit == any(s.start < row.q.end and row.q.start < s.end for s in row.spans)
+
+
+def test_a_long_text_of_keys_takes_time_by_its_length(spark):
+    # made-up keys, every second one with a name
+    def seconds(n):
+        keys = ("token=" * (i % 2) + hashlib.sha256(str(i).encode()).hexdigest().upper()[:30] for i in range(n))
+        docs = spark.createDataFrame([(0, " ".join(keys))], "doc_id long, text string")
+        start = time.monotonic()
+        assert secret_scan.scan_secrets(docs).select(F.size("findings")).first()[0] >= n
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(16000) < 3 * seconds(8000) + 1
 
 
 def test_window_entropy(spark):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidelog.llm.spans import let, match_spans
+from tidelog.llm.spans import let, match_spans, overlaps
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
@@ -19,9 +19,12 @@ HEX_RUN = r"[0-9a-f]{16,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 #: Character classes of candidates, the first that fits counts: pattern, and
-#: the bits a character that a window must reach. Strings of one letter case
-#: without digits are words, strings of digits are numbers: both are ignored.
+#: the bits a character that a window must reach. Of letters in one case, only
+#: one window of joined English words in a hundred reaches the limit, and half of all
+#: random strings of 40 letters do. With signs between them such letters are
+#: words, and digits alone are numbers: both are ignored.
 CLASSES = (
+    (r"^([a-z]+|[A-Z]+)$", 3.9),
     (r"^([a-z_=/+-]+|[A-Z_=/+-]+|[A-Z]?[a-z_=/+-]+|[0-9_=/+-]+)$", None),
     (r"^[0-9A-Fa-f]+$", 3.0),
     (r"^[A-Za-z0-9]+$", 3.7),
@@ -147,15 +150,22 @@ def find_secrets(text: Column, window: int = 20) -> Column:
         found(match_spans(text, ACCESS_KEY), "access"),
         found(match_spans(text, HEX_RUN), "hex"),
     )
-    others = F.filter(match_spans(text, CANDIDATE, context=24), random_looking)
+    def unknown(candidates: Column, assigned: Column) -> Column:
+        """Candidates apart from other findings. A candidate holds any access key
+        or hex run that it meets whole, so only assignments are looked up."""
+        return F.filter(
+            candidates,
+            lambda s: ~s["text"].rlike(f"{ACCESS_KEY}|{HEX_RUN}") & ~overlaps(assigned, s) & random_looking(s),
+        )
+
     return let(
         base,
         lambda base: F.sort_array(
             F.concat(
                 base,
-                F.filter(
-                    found(others, "entropy"),
-                    lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+                let(
+                    F.filter(base, lambda b: b["kind"] == "assign"),
+                    lambda assigned: found(unknown(match_spans(text, CANDIDATE, context=24), assigned), "entropy"),
                 ),
             )
         ),

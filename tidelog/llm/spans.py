@@ -79,6 +79,22 @@ def match_spans(text: Column, pattern: str, context: int = 0) -> Column:
     )
 
 
+def overlaps(spans: Column, span: Column) -> Column:
+    """Whether ``span`` shares a character with any of ``spans``, which are in
+    order and apart from each other. A binary search finds the last that
+    begins before the end of ``span``; no other can reach further."""
+    steps = F.when(F.size(spans) > 0, F.sequence(F.floor(F.log2(F.size(spans))).cast("int"), F.lit(0))).otherwise(
+        F.expr("cast(array() as array<int>)")
+    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), step)
+        return F.when(F.get(spans, further - 1)["start"] < span["end"], further).otherwise(passed)
+
+    before = F.aggregate(steps, F.lit(0), advance)
+    return F.coalesce(F.get(spans, before - 1)["end"] > span["start"], F.lit(False))
+
+
 def span_list(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(
