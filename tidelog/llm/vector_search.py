@@ -4,8 +4,9 @@ One more coordinate brings all vectors to the same length; the largest inner
 product is then the smallest distance. Every vector is filed under its nearest
 pivot at its distance from it. Blocks of neighbours in that order are rings
 around a pivot, and the triangle inequality tells from a query's own distance
-to the pivot how near a ring can come. Queries meet their rings in this order
-and stop at the first that is too far to improve their results.
+to the pivot how near a ring can come. Queries travel to the parts of the index
+that can hold a result, meet the rings there from the nearest on, and skip all that
+are too far to improve what they have found.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidelog.session import materialize, ship_package
@@ -24,8 +26,8 @@ SAMPLE = 4096
 #: Vectors in a ring, and queries that are searched together.
 RING = 1024
 QUERIES = 256
-#: Rings that a group of queries meets in one task.
-RINGS_AT_ONCE = 64
+#: Rings that lie in memory together while groups of queries pass them.
+RINGS_AT_ONCE = 16
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
@@ -99,12 +101,15 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int, by_pivot: bool) -> Ite
 
 
 def _rings(width: int):
+    """Rings of neighbours, dealt in order into parts of ``RINGS_AT_ONCE``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches, RING, True):
+        task = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(_slices(batches, RING, True)):
             distance = part.column("distance").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("row").slice(0, 1),
+                    pa.array([task + number // RINGS_AT_ONCE]),
                     part.column("pivot").slice(0, 1),
                     pa.array([distance.min()]),
                     pa.array([distance.max()]),
@@ -112,7 +117,7 @@ def _rings(width: int):
                     pa.array([part.column("vec_id").to_numpy().tobytes()]),
                     pa.array([_matrix(part.column("codes"), width).tobytes()]),
                 ],
-                ["ring", "pivot", "inner", "outer", "rows", "ids", "vectors"],
+                ["part", "pivot", "inner", "outer", "rows", "ids", "vectors"],
             )
 
     return run
@@ -138,69 +143,77 @@ def _query_groups(pivots, width: int, k: int):
                     pa.array([part.column("vec_id").to_numpy().tobytes()]),
                     pa.array([vectors.tobytes()]),
                     pa.array([distances.tobytes()]),
+                    pa.array([reach.tobytes()]),
                     pa.array([(distances - reach[:, None]).min(axis=0).tolist()]),
                     pa.array([(distances + reach[:, None]).max(axis=0).tolist()]),
-                    pa.array([distances.min(axis=0).tolist()]),
-                    pa.array([distances.max(axis=0).tolist()]),
                 ],
-                ["group", "q_rows", "q_ids", "q_vectors", "q_distances", "low", "high", "near", "far"],
+                ["group", "q_rows", "q_ids", "q_vectors", "q_distances", "q_reach", "low", "high"],
             )
 
     return run
 
 
-def _search(width: int, k: int, longest: float):
-    schema = pa.schema([(n, pa.int64()) for n in ("query_row", "query_id", "vec_id", "row", "score")])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows are pairs of query group and ring, the rings of a group by rising bound."""
-        current, best = None, None
+class _Ring:
+    def __init__(self, row: dict, width: int):
+        self.pivot, self.inner, self.outer = row["pivot"], row["inner"], row["outer"]
+        self.rows, self.ids = np.frombuffer(row["rows"], np.int64), np.frombuffer(row["ids"], np.int64)
+        self.vectors = np.frombuffer(row["vectors"], np.int64).reshape(len(self.rows), width)
+
+
+def _best_of_rings(group: dict, rings: list[_Ring], width: int, k: int, longest: float) -> pa.RecordBatch:
+    """The ``k`` best of each query of a group among some rings, nearest rings first."""
+    q_rows, q_ids = np.frombuffer(group["q_rows"], np.int64), np.frombuffer(group["q_ids"], np.int64)
+    queries = np.frombuffer(group["q_vectors"], np.int64).reshape(len(q_rows), width)
+    distances = np.frombuffer(group["q_distances"]).reshape(len(q_rows), -1)
+    lengths = (queries.astype(float) ** 2).sum(1)
+    lowest = np.iinfo(np.int64).min
+    best = tuple(np.full((len(q_rows), k), v, np.int64) for v in (lowest, 0, -1))
+    reach = np.frombuffer(group["q_reach"])
+
+    def bounds(ring: _Ring) -> np.ndarray:
+        own = distances[:, ring.pivot]
+        return np.maximum(np.maximum(own - ring.outer, ring.inner - own), 0)
+
+    for ring in sorted(rings, key=lambda r: bounds(r).min()):
+        found = np.sqrt(np.maximum(lengths + longest - 2.0 * best[0][:, -1], 0)) * (1 + 1e-9) + 1e-6
+        open_ = np.flatnonzero(bounds(ring) <= np.where(best[2][:, -1] < 0, reach, np.minimum(reach, found)))
+        if not len(open_):
+            continue
+        score = _products(queries[open_], ring.vectors)
+        own_row = ring.rows == q_rows[open_][:, None]
+        # those that reach the k-th best of this ring, ties included
+        top = np.where(own_row, lowest, score)
+        last = np.partition(top, -k, axis=1)[:, -k] if len(ring.rows) > k else np.full(len(open_), lowest)
+        last = np.maximum(last, best[0][open_, -1])
+        for q, i in enumerate(open_.tolist()):
+            chosen = np.flatnonzero((top[q] >= last[q]) & ~own_row[q])
+            if len(chosen):
+                merged = [
+                    np.concatenate([old[i], new])
+                    for old, new in zip(best, (score[q, chosen], ring.ids[chosen], ring.rows[chosen]), strict=True)
+                ]
+                order = np.lexsort((merged[2], merged[1], -merged[0].astype(float), merged[2] < 0))[:k]
+                for old, new in zip(best, merged, strict=True):
+                    old[i] = new[order]
+    score, ids, rows = best
+    at, place = np.nonzero(rows >= 0)
+    columns = (q_rows[at], q_ids[at], ids[at, place], rows[at, place], score[at, place])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_row", "query_id", "vec_id", "row", "score"])
 
-        def results() -> Iterator[pa.RecordBatch]:
-            if best is not None:
-                score, ids, rows = best
-                at, place = np.nonzero(rows >= 0)
-                columns = (q_rows[at], q_ids[at], ids[at, place], rows[at, place], score[at, place])
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
 
+def _search(width: int, k: int, longest: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows are the rings of a part, then the query groups that may find something in them."""
+        part, rings = None, []
         for batch in batches:
-            for pair in batch.to_pylist():
-                if current != (pair["group"], pair["part"]):
-                    yield from results()
-                    current = pair["group"], pair["part"]
-                    q_rows, q_ids = np.frombuffer(pair["q_rows"], np.int64), np.frombuffer(pair["q_ids"], np.int64)
-                    queries = np.frombuffer(pair["q_vectors"], np.int64).reshape(len(q_rows), width)
-                    distances = np.frombuffer(pair["q_distances"]).reshape(len(q_rows), -1)
-                    lengths = (queries.astype(float) ** 2).sum(1)
-                    lowest = np.iinfo(np.int64).min
-                    best = tuple(np.full((len(q_rows), k), v, np.int64) for v in (lowest, 0, -1))
-                reach = np.where(
-                    best[2][:, -1] < 0, np.inf, np.sqrt(np.maximum(lengths + longest - 2.0 * best[0][:, -1], 0))
-                )
-                own = distances[:, pair["pivot"]]
-                bound = np.maximum(np.maximum(own - pair["outer"], pair["inner"] - own), 0)
-                open_ = np.flatnonzero(bound <= reach * (1 + 1e-9) + 1e-6)
-                if not len(open_):
-                    continue
-                rows, ids = np.frombuffer(pair["rows"], np.int64), np.frombuffer(pair["ids"], np.int64)
-                vectors = np.frombuffer(pair["vectors"], np.int64).reshape(len(rows), width)
-                score = _products(queries[open_], vectors)
-                own_row = rows == q_rows[open_][:, None]
-                # those that reach the k-th best of this ring, ties included
-                top = np.where(own_row, np.iinfo(np.int64).min, score)
-                last = np.partition(top, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(open_), np.iinfo(np.int64).min)
-                last = np.maximum(last, best[0][open_, -1])
-                for q, i in enumerate(open_.tolist()):
-                    chosen = np.flatnonzero((top[q] >= last[q]) & ~own_row[q])
-                    if len(chosen):
-                        merged = [
-                            np.concatenate([old[i], new])
-                            for old, new in zip(best, (score[q, chosen], ids[chosen], rows[chosen]), strict=True)
-                        ]
-                        order = np.lexsort((merged[2], merged[1], -merged[0].astype(float), merged[2] < 0))[:k]
-                        for old, new in zip(best, merged, strict=True):
-                            old[i] = new[order]
-        yield from results()
+            for number in range(len(batch)):
+                row = batch.slice(number, 1).to_pylist()[0]
+                if row["part"] != part:
+                    part, rings = row["part"], []
+                if row["group"] is None:
+                    rings.append(_Ring(row, width))
+                else:
+                    yield _best_of_rings(row, rings, width, k, longest)
 
     return run
 
@@ -243,34 +256,30 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     rings = materialize(
         filed.mapInArrow(
             _rings(width),
-            "ring bigint, pivot bigint, inner double, outer double, rows binary, ids binary, vectors binary",
+            "part bigint, pivot bigint, inner double, outer double, rows binary, ids binary, vectors binary",
         )
     )
     groups = materialize(
         filed.where("query").mapInArrow(
             _query_groups(pivots, width, k),
-            "group bigint, q_rows binary, q_ids binary, q_vectors binary, q_distances binary, "
-            "low array<double>, high array<double>, near array<double>, far array<double>",
+            "group bigint, q_rows binary, q_ids binary, q_vectors binary, q_distances binary, q_reach binary, "
+            "low array<double>, high array<double>",
         )
     )
-    parts = 1 + rings.count() // RINGS_AT_ONCE
-    by_pivot = groups.select("group", F.posexplode(F.arrays_zip("low", "high", "near", "far")).alias("pivot", "reach"))
-    pairs = (
+    # each ring travels once, to its part; query groups go to every part that they may find something in
+    parts = rings.groupBy("part", "pivot").agg(F.min("inner").alias("inner"), F.max("outer").alias("outer"))
+    by_pivot = groups.select("group", F.posexplode(F.arrays_zip("low", "high")).alias("pivot", "reach"))
+    visits = (
         by_pivot.withColumn("pivot", F.col("pivot").cast("long"))
-        .join(rings.select("ring", "pivot", "inner", "outer"), "pivot")
+        .join(parts, "pivot")
         .where("outer >= reach.low and inner <= reach.high")
-        .select(
-            "group",
-            "ring",
-            F.pmod(F.xxhash64("ring"), F.lit(parts)).alias("part"),
-            F.greatest(F.col("reach.near") - F.col("outer"), F.col("inner") - F.col("reach.far"), F.lit(0.0)).alias("bound"),
-        )
+        .select("group", "part")
+        .distinct()
     )
     found = (
-        pairs.join(groups.drop("low", "high", "near", "far"), "group")
-        .join(rings, "ring")
-        .repartition("group", "part")
-        .sortWithinPartitions("group", "part", "bound", "ring")
+        rings.unionByName(visits.join(groups.drop("low", "high"), "group"), allowMissingColumns=True)
+        .repartition("part")
+        .sortWithinPartitions("part", F.col("group").asc_nulls_first())
         .mapInArrow(_search(width, k, longest), "query_row bigint, query_id bigint, vec_id bigint, row bigint, score bigint")
     )
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
