@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir
-from tidelog.plans import changelog, dispatch, files, offsets, records, routing, stored
+from tidelog.plans import changelog, dispatch, files, offsets, records, retention, routing, stored
 from tidelog.session import work_root
 from tidelog.sources.sinks import merge_version, read_current, write_version
 
@@ -144,8 +144,7 @@ def test_writers_round_trip(spark, scratch):
     records.write_deduplicated(spark, base, out("dedup"))
     assert read_current(spark, out("dedup")).count() == records.deduplicated_records(spark, base).count()
 
-    offsets.write_retained(spark, base, out("retained"))
-    assert read_current(spark, out("retained")).count() == offsets.apply_retention(spark, base).count()
+    assert retention.write_retained(spark, base, out("retained")).read().count() == offsets.apply_retention(spark, base).count()
 
     routing.write_partitioned_by_key(spark, base, out("by_key"))
     stored = spark.read.parquet(out("by_key"))
@@ -211,10 +210,10 @@ def test_produced_records_keep_their_values(spark, scratch):
 def test_rewritten_tables_keep_headers(spark, scratch):
     base = data_dir(SCALE)
     source = {(r.topic, r.partition, r.offset): r.headers for r in spark.read.parquet(f"{base}/records.parquet").collect()}
-    offsets.write_retained(spark, base, os.path.join(scratch, "retained"))
+    retained = retention.write_retained(spark, base, os.path.join(scratch, "retained")).read()
     changelog.write_compacted_topic(spark, base, os.path.join(scratch, "compacted"))
-    for name in ("retained", "compacted"):
-        for r in read_current(spark, os.path.join(scratch, name)).collect():
+    for table in (retained, read_current(spark, os.path.join(scratch, "compacted"))):
+        for r in table.collect():
             assert r.headers == source[r.topic, r.partition, r.offset]
 
 

@@ -448,33 +448,29 @@ SELECT r.* FROM r JOIN s ON s.topic = r.topic AND s."partition" = r."partition"
 """
 
 
-def retained_records(
-    spark: SparkSession, base_dir: str, as_of: str | dt.datetime = RETENTION_AS_OF, headers: bool = False
+def mark_expired(
+    log: DataFrame, configs: DataFrame, deletions: DataFrame, as_of: str | dt.datetime = RETENTION_AS_OF
 ) -> DataFrame:
-    """The log after time retention and delete requests: records of
-    ``delete``-policy topics older than their retention are gone, as are
-    records below the highest requested cutoff of their partition (the
-    record at the cutoff survives). Offsets are unchanged."""
-    records = _records(spark, base_dir)
-    configs = read_table(spark, base_dir, "topic_configs")
-    deletions = read_table(spark, base_dir, "record_deletions")
-    t = ts_literal(as_of)
+    """``log`` with a column ``expired``: records of ``delete``-policy topics
+    older than their retention, and records below the highest requested cutoff
+    of their partition (the record at the cutoff survives)."""
     # topic settings: one row per topic, a table that does not grow with the log
     horizon = configs.where((F.col("cleanup_policy") == "delete") & F.col("retention_ms").isNotNull()).select(
-        "topic", (micros(t) - F.col("retention_ms") * 1000).alias("_min_us")
+        "topic", (micros(ts_literal(as_of)) - F.col("retention_ms") * 1000).alias("_min_us")
     )
     cutoffs = deletions.groupBy(*PARTITION).agg(F.max("before_offset").alias("_cutoff"))
-    more = ["headers"] if headers else []
-    d = distinct_records(records, "timestamp", "key", "value", *more)
-    kept = (
-        d.join(F.broadcast(horizon), "topic", "left")
-        .join(cutoffs, PARTITION, "left")
-        .where(
-            (F.col("_min_us").isNull() | (micros("timestamp") >= F.col("_min_us")))
-            & (F.col("_cutoff").isNull() | (F.col("offset") >= F.col("_cutoff")))
-        )
-    )
-    return kept.select("topic", "partition", "offset", "key", "value", "timestamp", *more)
+    old = F.coalesce(micros("timestamp") < F.col("_min_us"), F.lit(False))
+    below = F.coalesce(F.col("offset") < F.col("_cutoff"), F.lit(False))
+    judged = log.join(F.broadcast(horizon), "topic", "left").join(cutoffs, PARTITION, "left")
+    return judged.select(*log.columns, (old | below).alias("expired"))
+
+
+def retained_records(spark: SparkSession, base_dir: str, as_of: str | dt.datetime = RETENTION_AS_OF) -> DataFrame:
+    """The log after time retention and delete requests (:func:`mark_expired`).
+    Offsets are unchanged."""
+    log = distinct_records(_records(spark, base_dir), "key", "value", "timestamp")
+    tables = (read_table(spark, base_dir, name) for name in ("topic_configs", "record_deletions"))
+    return mark_expired(log, *tables, as_of).where(~F.col("expired")).drop("expired")
 
 
 def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -492,13 +488,6 @@ WHERE (h.min_us IS NULL OR epoch_us(d."timestamp") >= h.min_us) AND (c.cutoff IS
 """
 
 
-def write_retained(spark: SparkSession, base_dir: str, table_dir: str) -> str:
-    """Store the records table as retention and delete requests leave it."""
-    from tidelog.sources.sinks import write_version
-
-    return write_version(retained_records(spark, base_dir, headers=True), table_dir, partition_by=["topic"])
-
-
 def append_reset_commits(
     spark: SparkSession, base_dir: str, commits_dir: str, group_id: str = "audit-replay",
     at: str | dt.datetime = SEEK_TIME, commit_ts: str | dt.datetime | None = None,

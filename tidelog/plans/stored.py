@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.plans import changelog, corrections, dispatch, erasure, files, groups, offsets, records, routing
+from tidelog.plans import changelog, corrections, dispatch, erasure, files, groups, offsets, records, retention, routing
 from tidelog.session import materialize, run_folder, store
 from tidelog.sources.sinks import append_to_log, read_current
 
@@ -26,10 +26,8 @@ def address_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The records table as rewritten without purged records."""
-    table = f"{run_folder(spark, 'retention')}/records"
-    offsets.write_retained(spark, base_dir, table)
-    return read_current(spark, table).select(*_RECORD)
+    """Stores the log by day and purges it; returns the records left in it."""
+    return retention.write_retained(spark, base_dir, f"{run_folder(spark, 'retention')}/records").read().select(*_RECORD)
 
 
 def erase_customers(spark: SparkSession, base_dir: str) -> DataFrame:
