@@ -22,7 +22,7 @@ from tidelog.streaming.versions import VersionedTable
 def log_by_day(spark: SparkSession, path: str) -> VersionedTable:
     """The log at ``path``, in one bucket for each UTC day of its record times."""
     fields = TABLE_SCHEMAS["records"].fields
-    return VersionedTable(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields), ("topic",))
+    return VersionedTable(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
 
 
 def _day() -> Column:
