@@ -164,3 +164,24 @@ def test_maximal_repeats_name_every_occurrence():
         (13, ((1, 1), (2, 2))),
         (12, ((0, 2), (1, 2), (2, 3))),
     }
+
+
+def test_runs_that_only_share_a_phrase_are_not_compared(spark):
+    """Texts made up for the test: one phrase in all of them, and one passage in two."""
+    rng = np.random.default_rng(5)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8)
+
+    def noise(size: int) -> bytes:
+        return rng.choice(letters, size).tobytes()
+
+    phrase, passage = noise(60), noise(150)
+    texts = [noise(200) + phrase + noise(200) for _ in range(60)]
+    texts += [noise(100) + passage + noise(90) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    runs = repeats.keyed_rows(docs).select("key", "row.text").mapInArrow(
+        repeats._find_runs((100,)),
+        "key struct<h64:bigint,h32:int>, start bigint, n bigint, anchor bigint, content bigint, left int, right int, length bigint",
+    )
+    assert runs.groupBy("anchor").count().where("count > 2").count() > 0  # the phrase is an anchor
+    found = repeats.kinds_with_repeats(runs).where("mixed").groupBy("anchor").count().collect()
+    assert found and all(r["count"] == 2 for r in found)

@@ -7,13 +7,17 @@ places. The table is reduced step by step to the texts worth comparing:
    in it with the least hash. Equal windows have equal anchors, so only runs of
    windows with a common anchor need be compared.
 2. Runs that are equal as a whole are found by counting their hashes.
-3. The others, mostly the edges of repeated passages, are compared by an
+3. A window reaches over at least half of its free bytes on one side of the
+   anchor. So two different runs can only share a window if they agree on that
+   side, and runs that agree with no other on either side are left out. Common
+   phrases, which become anchors in very many texts, end here.
+4. The others, mostly the edges of repeated passages, are compared by an
    enhanced suffix array: a stack scan over the common prefixes of neighbours
    gives the tree of prefix intervals, and the intervals whose occurrences
    don't all follow the same byte are the maximal repeats, with every place
    where they occur.
-4. An anchor with very many different runs isn't gathered: its windows are
-   counted one by one.
+5. An anchor that still has very many different runs isn't gathered: its
+   windows are counted one by one.
 
 Several lengths can be searched at once: the texts are then moved only once.
 """
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidelog.llm.keys import row_key
 from tidelog.session import materialize, ship_package, store
@@ -104,8 +108,9 @@ def _blocks(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
 
 def window_runs(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarray]]:
     """Runs of neighbouring windows with a common anchor: row of the text,
-    start of the first window, number of windows, hash of the anchor and hash
-    of all bytes in the run."""
+    start of the first window, number of windows, hash of the anchor, hash of
+    all bytes in the run, and short hashes of the anchor with the bytes to its
+    left and to its right that each window on that side of it has."""
     for data, (row, at, offset, size) in _blocks(texts, length):
         hasher = _Hasher(data)
         grams = len(data) - GRAM + 1
@@ -120,12 +125,20 @@ def window_runs(texts: list[bytes], length: int) -> Iterator[dict[str, np.ndarra
         start = np.flatnonzero(new)
         end = np.flatnonzero(whole[:-1] & np.append(new[1:] | ~whole[1:-1], True)) + 1
         piece = np.searchsorted(offset, start, "right") - 1
+        content = hasher.of(start, end - 1 + length)
+        at_anchor, half = anchor[start], (length - GRAM) // 2
+        # a run that doesn't reach so far has no window on that side: its own hash agrees with no other run
+        on_left, on_right = at_anchor - half >= start, at_anchor + GRAM + half <= end - 1 + length
+        left = hasher.of(np.where(on_left, at_anchor - half, start), np.where(on_left, at_anchor + GRAM, end - 1 + length))
+        right = hasher.of(np.where(on_right, at_anchor, start), np.where(on_right, at_anchor + GRAM + half, end - 1 + length))
         yield {
             "row": row[piece],
             "start": start - offset[piece] + at[piece],
             "n": end - start,
             "anchor": hashes[anchor[start]].view(np.int64),
-            "content": hasher.of(start, end - 1 + length).view(np.int64),
+            "content": content.view(np.int64),
+            "left": left.astype(np.uint32).view(np.int32),
+            "right": right.astype(np.uint32).view(np.int32),
         }
 
 
@@ -138,7 +151,7 @@ def _find_runs(lengths: tuple[int, ...]):
                     rows = pa.array(found.pop("row"))
                     found["anchor"] ^= length  # each length has its own anchors
                     found["length"] = np.full(len(rows), length)
-                    columns = [batch.column(0).take(rows), *(pa.array(v.astype(np.int64)) for v in found.values())]
+                    columns = [batch.column(0).take(rows), *(pa.array(v) for v in found.values())]
                     yield pa.RecordBatch.from_arrays(columns, ["key", *found])
 
     return run
@@ -346,6 +359,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*columns).alias("row"), row_key(F.col("doc_id"), F.col("text")).alias("key"))
 
 
+def kinds_with_repeats(runs: DataFrame) -> DataFrame:
+    """The different runs (anchor, content, n) that may hold a repeat: their
+    ``copies``, whether they are to be compared with others (``mixed``) and
+    whether too many are to be compared at their anchor (``hot``)."""
+    kinds = runs.groupBy("anchor", "content", "n", "left", "right").agg(F.count("*").alias("copies")).repartition("anchor")
+    # runs that agree on a side are compared, unless each of them repeats anyway
+    mixed = F.lit(False)
+    for side in ("left", "right"):
+        alike = Window.partitionBy("anchor", side)
+        kinds = kinds.withColumn(f"{side}_mixed", (F.count("*").over(alike) > 1) & (F.min("copies").over(alike) == 1))
+        mixed |= F.col(f"{side}_mixed")
+    kinds = kinds.select("anchor", "content", "n", "copies", mixed.alias("mixed")).where("copies > 1 or mixed")
+    return kinds.withColumn("hot", F.count_if("mixed").over(Window.partitionBy("anchor")) > MAX_RUNS)
+
+
 def find_repeats(rows: DataFrame, *lengths: int) -> DataFrame:
     """Repeated passages of each of ``lengths`` in ``rows`` (``keyed_rows``):
     ``key`` and ``spans``, an array of (length, start, end) in bytes, which may
@@ -358,21 +386,11 @@ def find_repeats(rows: DataFrame, *lengths: int) -> DataFrame:
     runs = store(
         rows.select("key", F.col("row.text").alias("text"))
         .where(F.length("text") >= min(lengths))
-        .mapInArrow(_find_runs(lengths), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint, length bigint"),
+        .mapInArrow(_find_runs(lengths), f"{_KEY}, start bigint, n bigint, anchor bigint, content bigint, left int, right int, length bigint"),
         "repeats",
     )
     run = ["anchor", "content", "n"]
-    all_kinds = runs.groupBy(*run).agg(F.count("*").alias("copies"))
-    repeated = (
-        all_kinds.groupBy("anchor")
-        .agg(F.count("*").alias("kinds"), F.count_if(F.col("copies") == 1).alias("alone"))
-        .where("kinds > 1 or alone = 0")
-    )
-    # anchors with different runs are compared, unless each of those repeats anyway
-    kinds = all_kinds.join(repeated, "anchor").select(
-        *run, "copies", F.expr("kinds > 1 and alone > 0").alias("mixed"), (F.col("kinds") > MAX_RUNS).alias("hot")
-    )
-    marked = store(runs.join(kinds, run), "repeats")
+    marked = store(runs.drop("left", "right").join(kinds_with_repeats(runs), run), "repeats")
     equal = marked.where("copies > 1").select("key", "length", "start", (F.col("start") + F.col("n") - 1 + F.col("length")).alias("end"))
 
     each = marked.where("mixed").groupBy(*run).agg(F.min(F.struct("key", "start", "n", "length", "anchor", "hot")).alias("first"))
