@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelog.operators.asof import asof_join
+from tidelog.operators.records import distinct_records
 from tidelog.operators.scan import neighbor, number_rows, prefix_aggregate
 from tidelog.operators.windows import sessions, sliding_counts
 
@@ -120,3 +121,22 @@ def test_first_commit_past_an_offset():
         times, offsets = rng.integers(-5, 55, 300), rng.integers(0, 42, 300)
         expected = [next((i for i in range(count) if at[i] >= t and committed[i] > o), count) for t, o in zip(times, offsets, strict=True)]
         assert first_commit_past(times, offsets, at, committed).tolist() == expected
+
+
+def test_copies_are_removed_without_holding_what_a_task_reads(spark):
+    rows = [
+        ("t", 0, 1, "a", [("h", b"1")]),
+        ("t", 0, 1, "a", [("h", b"1")]),
+        ("t", 0, 2, None, None),
+        ("t", 0, 2, None, None),
+        ("t", 0, 2, None, None),
+        ("t", 1, 2, None, []),
+        ("u", 0, 1, "a", None),
+    ]
+    schema = "topic string, partition int, offset long, value string, headers array<struct<key:string,value:binary>>"
+    found = distinct_records(spark.createDataFrame(rows, schema), "value", "headers")
+    assert sorted((r.topic, r.partition, r.offset, r.value) for r in found.collect()) == [
+        ("t", 0, 1, "a"), ("t", 0, 2, None), ("t", 1, 2, None), ("u", 0, 1, "a"),
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan  # its hash table would grow with the rows of a file split
