@@ -25,6 +25,20 @@ def test_gallop_gives_ranks(sizes):
     assert alignment.gallop(driver, longer).tolist() == np.searchsorted(longer, driver).tolist()
 
 
+def test_tokens_of_words_are_those_of_the_text():
+    """Texts are made up from all characters that are split here, and one beyond."""
+    with open(FILES[0], encoding="utf-8") as definition, open(FILES[1], "rb") as model:
+        aligner = alignment.Aligner(definition.read(), model.read())
+    rng = np.random.default_rng(5)
+    parts = [*map(chr, range(256)), *["<|endoftext|>", "'s", "'re", "don't", " the", "12", "  ", "\n"] * 20]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 15))) for _ in range(5000)]
+    assert aligner.words.usual
+    for text in [*texts, "x" * 200, "caf\u00e9 \u4e2d 12"]:
+        assert aligner._byte_level(text).tolist() == aligner.first.encode(text, add_special_tokens=False).ids
+    assert 1000 < len(aligner.words) <= alignment.KNOWN_WORDS
+    assert max(map(len, aligner.words)) <= alignment.KNOWN_LENGTH
+
+
 def plain_tokens(text: str | None, first, second) -> tuple[list, list]:
     """(id, bytes) of both vocabularies' tokens."""
     if not text:

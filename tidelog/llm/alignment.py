@@ -13,7 +13,9 @@ texts refer to pairs by their place in that list.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +31,9 @@ from tidelog.session import ship_package, store
 #: Bytes of text in a block, and bytes of text aligned at a time; one text can be longer.
 BLOCK = 16 << 20
 PART = 1 << 20
+#: Words whose tokens are remembered, and the longest of them.
+KNOWN_WORDS = 1 << 17
+KNOWN_LENGTH = 64
 #: Ids take this many bits; a pair of tokens is one number of twice as many.
 ID_BITS = 20
 
@@ -95,6 +100,41 @@ def joined(parts: pa.Array, places: np.ndarray) -> bytes:
     return taken.buffers()[2].slice(0, size).to_pybytes() if size else b""
 
 
+class WordTokens(dict):
+    """The byte-level tokens of each word, as 32-bit ids, found when first asked
+    for. No token reaches over the end of a word, so a text's tokens are those
+    of its words in a row."""
+
+    _LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r\x20\x85\xa0"
+    #: How byte-level vocabularies split texts, for characters up to U+00FF.
+    split = re.compile(
+        f"'(?:s|t|re|ve|m|ll|d)|\x20?[{_LETTER}]+|\x20?[{_NUMBER}]+|\x20?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+        f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    ).findall
+    beyond = re.compile("[^\x00-ÿ]").search
+
+    def __init__(self, tokenizer, definition: str):
+        rules = json.loads(definition)
+        before = rules["pre_tokenizer"] or {}
+        #: Whether the vocabulary splits texts in this way, and in no other.
+        self.usual = (
+            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
+            and not rules["normalizer"] and all(t["special"] for t in rules["added_tokens"])
+        )
+        self.merge = tokenizer.model.tokenize
+        self.symbols = dict(enumerate(byte_symbols()))
+
+    def __missing__(self, word: str) -> bytes:
+        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        ids = np.array([t.id for t in self.merge(symbols)], np.int32).tobytes()
+        if len(word) <= KNOWN_LENGTH and len(self) < KNOWN_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32).astype(np.int64)
+
+
 class Aligner:
     """Both tokenizers: a byte-level vocabulary file and a ``sentencepiece`` model."""
 
@@ -105,6 +145,7 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
+        self.words = WordTokens(self.first, byte_level)
         self.second = SentencePieceProcessor(model_proto=model)
         of_symbol = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         special = set(self.first.get_added_tokens_decoder())
@@ -128,17 +169,21 @@ class Aligner:
         """Ids of both tokenizers for each text; none where the bytes of
         either don't give the text back."""
         none = np.zeros(0, np.int64)
-        first = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         second = self.second.encode(texts, num_threads=1)
         ids = [
-            (np.array(a.ids, np.int64), np.array(b, np.int64)) if text else (none, none)
-            for text, a, b in zip(texts, first, second, strict=True)
+            (self._byte_level(" " + text), np.array(b, np.int64)) if text else (none, none)
+            for text, b in zip(texts, second, strict=True)
         ]
         wholes = [(" " + text).encode() if text else b"" for text in texts]
         if self._gives(ids, b"".join(wholes)):
             return ids
         return [i if self._gives([i], whole) else (none, none) for i, whole in zip(ids, wholes, strict=True)]
 
+    def _byte_level(self, text: str) -> np.ndarray:
+        if self.words.usual and not self.words.beyond(text):
+            return self.words.encode(text)
+        return np.array(self.first.encode(text, add_special_tokens=False).ids, np.int64)
+
     def _gives(self, ids: list[tuple[np.ndarray, np.ndarray]], text: bytes) -> bool:
         return all(joined(t.bytes, np.concatenate(side)) == text for t, side in zip(self.tables, zip(*ids, strict=True), strict=True))
 
