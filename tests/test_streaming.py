@@ -275,3 +275,28 @@ def test_orders_see_the_address_current_when_they_arrive(spark, tmp_path):
     log.withColumn("headers", F.lit(None).cast(HEADER_TYPE)).write.parquet(f"{tmp_path}/records.parquet")
     found = streams.refreshed_dispatch_job(spark, str(tmp_path))
     assert sorted(r.value for r in found.collect()) == ["first send to old town", "second send to new town"]
+
+
+def test_dispatch_join_spreads_orders_of_a_log_sorted_by_topic(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidelog.schemas import TABLE_SCHEMAS
+    from tidelog.sources.tables import read_table_stream
+    from tidelog.streaming import jobs
+
+    null = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["records"]}
+    for topic in ["purchase_orders", "ship_addresses", "ship_addresses", "ship_addresses"]:
+        known = {"topic": F.lit(topic), "partition": F.lit(0), "offset": F.col("id"), "timestamp": F.timestamp_seconds("id"), "key": F.lit("k"), "value": F.lit("v")}
+        rows = spark.range(400).select(*[known[n].alias(n) if n in known else c for n, c in null.items()])
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/records.parquet")
+    found = []
+
+    def process(join, orders, addresses, batch_id):
+        found.extend(orders.groupBy(F.spark_partition_id().alias("part")).count().collect())
+        return orders.select("key", "value", "timestamp", F.lit("a").alias("address"))
+
+    monkeypatch.setattr(jobs.DispatchJoin, "process", process)
+    records = read_table_stream(spark, str(tmp_path), "records")
+    jobs.start_dispatch_join(records, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert sum(r["count"] for r in found) == 400
+    assert max(r["count"] for r in found) < 400
