@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from brute_force import decode, key_partition, split_lines
@@ -264,3 +265,16 @@ def test_search_for_one_word(spark, scratch):
     search.write_index(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), f"{scratch}/index")
     found = {(r.partition, tuple(r.offsets)) for r in search.read_index(spark, f"{scratch}/index", "Café").collect()}
     assert found == {(0, (3, 5)), (1, (7, 1 << 21))}
+
+
+def test_index_lists_a_frequent_word_once_per_batch():
+    """What is collected afterwards grows with the words, not with the records that hold them."""
+    columns = {
+        "topic": ["a"] * 4, "partition": [0, 0, 0, 1], "range": [0, 0, 1, 0], "offset": [1, 2, 9, 1],
+        "words": pa.array([["get", "cart"], ["get"], ["get"], []], pa.list_(pa.string())),
+    }
+    found = [row for batch in search.list_offsets([pa.RecordBatch.from_pydict(columns)]) for row in batch.to_pylist()]
+    assert {(r["partition"], r["range"], r["word"], tuple(r["offsets"])) for r in found} == {
+        (0, 0, "get", (1, 2)), (0, 0, "cart", (1,)), (0, 1, "get", (9,)),
+    }
+    assert len(found) == 3

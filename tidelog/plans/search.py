@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ TOPICS = ["app_events", "purchase_orders"]
 #: Parts of the index by the hash of the word, and offsets whose lists are kept together.
 PARTS, RANGE = 64, 1 << 20
 
-_SCHEMA = "topic string, partition int, word string, range long, offsets array<long>, part int"
+_LISTS = "topic string, partition int, word string, range long, offsets array<long>"
+_SCHEMA = f"{_LISTS}, part int"
 
 
 def words(text: Column) -> Column:
@@ -29,15 +33,30 @@ def _part(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(PARTS)).cast("int")
 
 
+def list_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The offsets of each word in a batch of records (topic, partition, range,
+    offset, words), so that frequent words leave it as one row."""
+    for batch in batches:
+        record = pc.list_parent_indices(batch["words"])
+        found = {name: batch[name].take(record) for name in ("topic", "partition", "range", "offset")}
+        found["word"] = pc.list_flatten(batch["words"])
+        groups = pa.table(found).group_by(["topic", "partition", "word", "range"], use_threads=False)
+        lists = groups.aggregate([("offset", "list")]).rename_columns({"offset_list": "offsets"})
+        yield from lists.select(["topic", "partition", "word", "range", "offsets"]).to_batches()
+
+
 def write_index(records: DataFrame, folder: str) -> None:
     """Index ``records`` into ``folder``. A word's offsets are stored in lists
     by range of the topic partition, so no list grows with the log, and words
     are sorted inside the parts, so a lookup reads few row groups of one part."""
     d = distinct_records(records.where(F.col("value").isNotNull()), "value")
-    composed = F.when(F.length("value") == F.octet_length("value"), F.col("value")).otherwise(nfc(F.col("value")))
-    found = d.select("topic", "partition", "offset", F.explode(words(composed)).alias("word"))
-    lists = found.groupBy("topic", "partition", "word", F.floor(F.col("offset") / RANGE).alias("range")).agg(
-        F.sort_array(F.collect_list("offset")).alias("offsets")
+    ascii_only = F.length("value") == F.octet_length("value")
+    composed = F.when(ascii_only, F.col("value")).otherwise(nfc(F.when(~ascii_only, F.col("value"))))
+    place = F.floor(F.col("offset") / RANGE).alias("range")
+    found = d.select("topic", "partition", "offset", place, words(composed).alias("words")).mapInArrow(list_offsets, _LISTS)
+    # Spark sorts by these columns to collect, and words differ soonest
+    lists = found.groupBy("word", "partition", "range", "topic").agg(
+        F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
     )
     lists.withColumn("part", _part(F.col("word"))).hint("rebalance", F.col("part")).sortWithinPartitions("part", "word").write.partitionBy(
         "part"
@@ -51,7 +70,8 @@ def read_index(spark: SparkSession, folder: str, word: str | None = None) -> Dat
         wanted = F.lit(unicodedata.normalize("NFC", word).lower())
         lists = lists.where((F.col("part") == _part(wanted)) & (F.col("word") == wanted))
     ranges = F.array_sort(F.collect_list(F.struct("range", "offsets")))
-    return lists.groupBy("topic", "partition", "word").agg(F.flatten(F.transform(ranges, lambda r: r["offsets"])).alias("offsets"))
+    offsets = F.flatten(F.transform(ranges, lambda r: r["offsets"])).alias("offsets")
+    return lists.groupBy("word", "partition", "topic").agg(offsets).select("topic", "partition", "word", "offsets")
 
 
 def search_index(spark: SparkSession, base_dir: str) -> DataFrame:
