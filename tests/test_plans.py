@@ -7,7 +7,8 @@ import re
 import pytest
 
 from table_checks import data_dir
-from tidelog.plans import changelog, dispatch, offsets, profiles, records, routing, windows
+from tidelog.plans import changelog, dispatch, offsets, profiles, records, routing, search, windows
+from tidelog.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -63,3 +64,9 @@ def test_copies_are_removed_by_hash_aggregation(spark):
 def test_key_hash_runs_on_arrow_batches(spark):
     plan = plan_of(routing.partition_by_key(spark, data_dir("sf0.01")))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_search_index_shuffles_records_once_and_lists_once(spark):
+    plan = plan_of(search.index_lists(read_table(spark, data_dir("sf0.01"), "records")))
+    assert len(re.findall(r"Exchange \w+partitioning", plan)) == 2
+    assert len(re.findall(r"\bSort \[", plan)) == 2

@@ -267,6 +267,26 @@ def test_search_for_one_word(spark, scratch):
     assert found == {(0, (3, 5)), (1, (7, 1 << 21))}
 
 
+def test_index_of_copies_versions_and_distant_offsets(spark, scratch):
+    # made-up records: a copy, two values stored at one place, no offset, no partition, no words
+    far = 5 << 20
+    rows = [("t", 0, 1, "get"), ("t", 0, 1, "get"), ("t", 0, far, "get cart"), ("t", 0, far, "get"), ("t", 0, 9000, "get"), ("t", 0, None, "get")]
+    rows += [("t", None, 2, "get"), ("t", 1, 3, ""), ("t", 1, 4, "--"), (None, 1, 5, "get"), ("u", 0, 3, "Get")]
+    search.write_index(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), f"{scratch}/index")
+    found = [(r.topic, r.partition, r.word, r.offsets) for r in search.read_index(spark, f"{scratch}/index").collect()]
+    assert sorted(found, key=str) == sorted([
+        ("t", 0, "get", [None, 1, 9000, far, far]), ("t", 0, "cart", [far]), ("t", None, "get", [2]), (None, 1, "get", [5]), ("u", 0, "get", [3]),
+    ], key=str)
+
+
+def test_offsets_stay_in_order_over_many_batches(spark, scratch):
+    rows = spark.range(40_000).selectExpr("'t' topic", "0 partition", "39999 - id offset", "'get ' || id % 3 value")
+    search.write_index(rows, f"{scratch}/index")
+    found = {r.word: r.offsets for r in search.read_index(spark, f"{scratch}/index").collect()}
+    assert found["get"] == [*range(40_000)]
+    assert found["0"] == [n for n in range(40_000) if (39_999 - n) % 3 == 0]
+
+
 def test_index_lists_a_frequent_word_once_per_batch():
     """What is collected afterwards grows with the words, not with the records that hold them."""
     columns = {

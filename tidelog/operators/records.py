search_index_job: neighbouring records are indexed together

Symptom: building and reading the index shuffled over seven times the size of the log.
Evidence: records were dealt at random to remove copies, so the lists of each word had to be collected in a second shuffle and laid out in a third.
Fix: records are dealt by blocks of 8,192 offsets. One task lists the words of a block, and these lists are shuffled once, into the parts of the index.
Effect: at 1 GB of input CPU 1162 -> 1050 s, shuffle 7.34 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.11 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 6086 -> 4885 s, shuffle 48.03 -> 31.02 GB, spill 0.40 -> 0.69 GB, read 12.57 -> 12.70 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 302 -> 503 MB; with hot keys, at 1 GB of input CPU 1179 -> 1057 s, shuffle 7.34 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.11 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -21,14 +21,16 @@ def select_topics(records: DataFrame, topics: str | Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(list(topics)))
 
 
-def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
+def distinct_records(records: DataFrame, *columns: str | Column, together: Sequence[str] = IDENTITY) -> DataFrame:
     """One row per stored record (topic, partition, offset).
 
     The copier delivers at least once, so a record can be stored twice as an
     exact copy. Only the identity and ``columns`` travel through the shuffle:
     pass derived values (lengths, days) instead of whole payloads where a job
     does not need them. Hashing on the full identity spreads the work evenly
-    whatever the key distribution.
+    whatever the key distribution. A job that goes on with neighbours in the
+    log can name coarser columns as ``together``: rows with equal ones get into
+    the same task, and it sorts them by their place in the log.
 
     Copies are equal in every column, so they are neighbours once a task has
     sorted its share; a row equal to the one before it is dropped. They are
@@ -46,7 +48,7 @@ def distinct_records(records: DataFrame, *columns: str | Column) -> DataFrame:
         cols.append(col)
         if name:
             names.add(name)
-    rows = records.select(*cols).repartition(*IDENTITY)
+    rows = records.select(*cols).repartition(*together)
     # identity first: joins on it and tables stored by topic need no other sort
     rest = [f"`{c}`" for c in rows.columns if c not in IDENTITY]
     equal = Window.partitionBy(*IDENTITY, *rest).orderBy("offset")

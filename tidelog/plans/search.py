@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.unicode import nfc
-from tidelog.operators.records import distinct_records, select_topics
+from tidelog.operators.records import IDENTITY, distinct_records, select_topics
 from tidelog.session import run_folder
 from tidelog.sources.tables import read_table
 
 TOPICS = ["app_events", "purchase_orders"]
-#: Parts of the index by the hash of the word, and offsets whose lists are kept together.
-PARTS, RANGE = 64, 1 << 20
+#: Parts of the index by the hash of the word, and offsets that are indexed together.
+PARTS, RANGE = 64, 1 << 13
 
+_SCHEMA = "topic string, partition int, word string, offsets array<long>, part int"
 _LISTS = "topic string, partition int, word string, range long, offsets array<long>"
-_SCHEMA = f"{_LISTS}, part int"
 
 
 def words(text: Column) -> Column:
@@ -45,22 +45,26 @@ def list_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from lists.select(["topic", "partition", "word", "range", "offsets"]).to_batches()
 
 
+def index_lists(records: DataFrame) -> DataFrame:
+    """The index entries of ``records``, dealt by part and sorted by word.
+
+    Neighbours in the log are indexed by one task, which lists a word's offsets
+    among them, so only these lists travel on. Lists of a word don't overlap."""
+    block = F.floor(F.col("offset") / RANGE).alias("range")
+    d = distinct_records(records.where(F.col("value").isNotNull()), block, "value", together=["topic", "partition", "range"])
+    d = d.sortWithinPartitions(*IDENTITY)  # already so, which the plan knows
+    ascii_only = F.length("value") == F.octet_length("value")
+    composed = F.when(ascii_only, F.col("value")).otherwise(nfc(F.when(~ascii_only, F.col("value"))))
+    lists = d.select(*IDENTITY, "range", words(composed).alias("words")).mapInArrow(list_offsets, _LISTS)
+    lists = lists.select("topic", "partition", "word", "offsets", _part(F.col("word")).alias("part"))
+    return lists.hint("rebalance", F.col("part")).sortWithinPartitions("part", "word")
+
+
 def write_index(records: DataFrame, folder: str) -> None:
     """Index ``records`` into ``folder``. A word's offsets are stored in lists
     by range of the topic partition, so no list grows with the log, and words
     are sorted inside the parts, so a lookup reads few row groups of one part."""
-    d = distinct_records(records.where(F.col("value").isNotNull()), "value")
-    ascii_only = F.length("value") == F.octet_length("value")
-    composed = F.when(ascii_only, F.col("value")).otherwise(nfc(F.when(~ascii_only, F.col("value"))))
-    place = F.floor(F.col("offset") / RANGE).alias("range")
-    found = d.select("topic", "partition", "offset", place, words(composed).alias("words")).mapInArrow(list_offsets, _LISTS)
-    # Spark sorts by these columns to collect, and words differ soonest
-    lists = found.groupBy("word", "partition", "range", "topic").agg(
-        F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
-    )
-    lists.withColumn("part", _part(F.col("word"))).hint("rebalance", F.col("part")).sortWithinPartitions("part", "word").write.partitionBy(
-        "part"
-    ).parquet(folder)
+    index_lists(records).write.partitionBy("part").parquet(folder)
 
 
 def read_index(spark: SparkSession, folder: str, word: str | None = None) -> DataFrame:
@@ -69,8 +73,7 @@ def read_index(spark: SparkSession, folder: str, word: str | None = None) -> Dat
     if word is not None:
         wanted = F.lit(unicodedata.normalize("NFC", word).lower())
         lists = lists.where((F.col("part") == _part(wanted)) & (F.col("word") == wanted))
-    ranges = F.array_sort(F.collect_list(F.struct("range", "offsets")))
-    offsets = F.flatten(F.transform(ranges, lambda r: r["offsets"])).alias("offsets")
+    offsets = F.flatten(F.array_sort(F.collect_list("offsets"))).alias("offsets")  # no two lists overlap
     return lists.groupBy("word", "partition", "topic").agg(offsets).select("topic", "partition", "word", "offsets")
 
 
