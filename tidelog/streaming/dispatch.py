@@ -56,11 +56,11 @@ class DispatchJoin:
 
     def _keep_in_play(self, since: int):
         def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            rows = stored.unionByName(new).distinct()
-            recent = rows.where(micros("timestamp") >= since)
-            older = rows.where(micros("timestamp") < since).groupBy("bucket", "key")
-            newest = older.agg(F.max(F.struct("timestamp", "offset", "partition", "value")).alias("a"))
-            return recent.unionByName(newest.select("bucket", "key", "a.*"))
+            rows = stored.unionByName(new).where(F.col("timestamp").isNotNull())
+            record = F.struct("timestamp", "offset", "partition", "value")
+            # each recent address is a group of its own, with its copies; a customer's older ones are one group
+            recent = F.when(micros("timestamp") >= since, record).alias("recent")
+            return rows.groupBy("bucket", "key", recent).agg(F.max(record).alias("a")).select("bucket", "key", "a.*")
 
         return merge
 
@@ -79,7 +79,9 @@ class DispatchJoin:
             again = self._open_orders(batch_id, before - self.grace, addresses.select("key").distinct())
             if again is not None:
                 candidates = candidates.union(again.withColumn("seen", F.lit(True)))
-        write_batch(orders.select(*_RECORD, bucket_number("timestamp", MICROS_PER_DAY).cast("int").alias("day")), self.orders, batch_id, ["day"])
+        # later batches look back from this time, so orders before it are final now
+        still_open = orders.where(micros("timestamp") >= latest - self.grace)
+        write_batch(still_open.select(*_RECORD, bucket_number("timestamp", MICROS_PER_DAY).cast("int").alias("day")), self.orders, batch_id, ["day"])
         # a redelivered address counts as known, so it changes nothing
         joined = asof_join(
             candidates,
