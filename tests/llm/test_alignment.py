@@ -39,6 +39,35 @@ def test_tokens_of_words_are_those_of_the_text():
     assert max(map(len, aligner.words)) <= alignment.KNOWN_LENGTH
 
 
+def test_each_distinct_chunk_is_encoded_once(monkeypatch):
+    """Texts are made up, with white space of all kinds, quotes, marks and empty ones."""
+    monkeypatch.setattr(alignment, "PART", 4000)
+    monkeypatch.setattr(alignment, "SOME", 100)
+    with open(FILES[0], encoding="utf-8") as definition, open(FILES[1], "rb") as model:
+        aligner = alignment.Aligner(definition.read(), model.read())
+    assert aligner.apart
+    rng = np.random.default_rng(7)
+    parts = [*" " * 12, "  ", "   ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x1f", "a", "the", "don't", "'rest", "12", ");", "{", "“no”", "—", "слово", "中文", "<s>", "\x00"]
+    texts = ["", " ", "  ", "a ", " a", *("".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(2000)), ""]
+    asked: list[str] = []
+
+    class Model:
+        def encode(self, chunks, **options):
+            asked.extend(chunks)
+            return second.encode(chunks, **options)
+
+    second, aligner.second = aligner.second, Model()
+    for apart in (True, False):
+        aligner.apart = apart
+        found = [ids for stretch in aligner.encode(texts) for ids in stretch]
+        assert len(found) == len(texts)
+        for text, (a, b) in zip(texts, found, strict=True):
+            assert a.tolist() == (aligner.first.encode(" " + text, add_special_tokens=False).ids if text else [])
+            assert b.tolist() == second.encode(text)
+        assert len(asked) == len(set(asked))
+        asked.clear()
+
+
 def plain_tokens(text: str | None, first, second) -> tuple[list, list]:
     """(id, bytes) of both vocabularies' tokens."""
     if not text:

@@ -16,8 +16,10 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ PART = 1 << 20
 #: Words whose tokens are remembered, and the longest of them.
 KNOWN_WORDS = 1 << 17
 KNOWN_LENGTH = 64
+#: Distinct chunks of text that are encoded at a time.
+SOME = 1 << 14
 #: Ids take this many bits; a pair of tokens is one number of twice as many.
 ID_BITS = 20
 
@@ -126,13 +130,13 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(self.symbols)
-        ids = np.array([t.id for t in self.merge(symbols)], np.int32).tobytes()
+        ids = array("i", [t.id for t in self.merge(symbols)]).tobytes()
         if len(word) <= KNOWN_LENGTH and len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32).astype(np.int64)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 class Aligner:
@@ -147,12 +151,20 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.words = WordTokens(self.first, byte_level)
         self.second = SentencePieceProcessor(model_proto=model)
+        pieces = [self._piece(i) for i in range(self.second.get_piece_size())]
         of_symbol = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         special = set(self.first.get_added_tokens_decoder())
         tokens = {i: t for t, i in self.first.get_vocab().items()}
         self.tables = (
             TokenTable([tokens.get(i, "").encode() if i in special else bytes(map(of_symbol.__getitem__, tokens.get(i, ""))) for i in range(max(tokens) + 1)]),
-            TokenTable([self._piece(i) for i in range(self.second.get_piece_size())]),
+            TokenTable(pieces),
+        )
+        #: Whether no token reaches over the end of a chunk. Pieces must be ranked
+        #: by whole numbers, as sums of weights could depend on what comes before.
+        self.apart = (
+            self.words.usual
+            and not any(re.search(rb"\S ", piece) for piece in pieces)
+            and all(self.second.get_score(i).is_integer() for i in range(len(pieces)))
         )
         # ids as they are printed inside a group, and at the end of its first and second half
         self.printed = pa.array(
@@ -165,15 +177,41 @@ class Aligner:
             return bytes([int(self.second.id_to_piece(number)[3:-1], 16)])
         return self.second.id_to_piece(number).replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both tokenizers for each text; none where the bytes of
-        either don't give the text back."""
-        none = np.zeros(0, np.int64)
-        second = self.second.encode(texts, num_threads=1)
-        ids = [
-            (self._byte_level(" " + text), np.array(b, np.int64)) if text else (none, none)
-            for text, b in zip(texts, second, strict=True)
-        ]
+    #: Chunks end where a space follows another character. Both vocabularies read
+    #: a space before a text, so that one is left out; one that ends the text stays.
+    chunks = re.compile(r" (?<=\S )(?=.)", re.DOTALL).split
+
+    def encode(self, texts: list[str]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        """Ids of both tokenizers for each text, in the stretches that ``_parts``
+        gives. Texts repeat most of their chunks, so each distinct one is encoded once."""
+        sizes, chunks = [], []
+        for start, end in _parts(texts, PART):
+            split = [(self.chunks(text) if self.apart else [text]) if text else [] for text in texts[start:end]]
+            sizes.append([*map(len, split)])
+            chunks.append(pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode())
+        coded = pa.chunked_array(chunks).unify_dictionaries()
+        del chunks, split
+        sides = self._encode_distinct(coded.chunk(0).dictionary)
+        for size, places in zip(sizes, coded.chunks, strict=True):
+            bounds = np.cumsum([0, *size])
+            taken = [side.take(places.indices) for side in sides]
+            cuts = [side.offsets.to_numpy()[bounds].tolist() for side in taken]
+            ids = [side.values.to_numpy() for side in taken]
+            yield [*zip(*([i[a:b] for a, b in zip(c, c[1:], strict=False)] for i, c in zip(ids, cuts, strict=True)), strict=True)]
+
+    def _encode_distinct(self, chunks: pa.Array) -> tuple[pa.LargeListArray, pa.LargeListArray]:
+        """The ids of each chunk by both tokenizers."""
+        first, second = [], []
+        for start in range(0, len(chunks), SOME):
+            some = chunks.slice(start, SOME).to_pylist()
+            ids = [self._byte_level(" " + chunk) for chunk in some]
+            first.append(pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids)))
+            second.append(pa.array(self.second.encode(some, num_threads=1), first[0].type))
+        return pa.concat_arrays(first), pa.concat_arrays(second)
+
+    def _proven(self, texts: list[str], ids: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text; none where the bytes of either tokenizer don't give the text back."""
+        none = np.zeros(0, np.int32)
         wholes = [(" " + text).encode() if text else b"" for text in texts]
         if self._gives(ids, b"".join(wholes)):
             return ids
@@ -182,18 +220,18 @@ class Aligner:
     def _byte_level(self, text: str) -> np.ndarray:
         if self.words.usual and not self.words.beyond(text):
             return self.words.encode(text)
-        return np.array(self.first.encode(text, add_special_tokens=False).ids, np.int64)
+        return np.array(self.first.encode(text, add_special_tokens=False).ids, np.int32)
 
     def _gives(self, ids: list[tuple[np.ndarray, np.ndarray]], text: bytes) -> bool:
         return all(joined(t.bytes, np.concatenate(side)) == text for t, side in zip(self.tables, zip(*ids, strict=True), strict=True))
 
-    def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Aligns some texts together, as one: where a text ends, so do both
+    def align(self, texts: list[str], ids: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Aligns some texts and their ids together, as one: where a text ends, so do both
         token lists. For each text: the numbers of tokens of both kinds and of
         groups, and the SHA-256 of the groups. For all: pairs of ids that are
         linked in a text, the number of the text and how often they are."""
-        found = self.encode(texts)
-        ids = [np.concatenate(side) for side in zip(*found, strict=True)]
+        found = self._proven(texts, ids)
+        ids = [np.concatenate(side).astype(np.int64) for side in zip(*found, strict=True)]
         starts = [np.cumsum([0, *(len(i) for i in side)]) for side in zip(*found, strict=True)]
         ends = [np.cumsum(t.sizes[i]) for t, i in zip(self.tables, ids, strict=True)]
         none = np.zeros(0, np.int64)
@@ -267,15 +305,17 @@ def _align_blocks(byte_level, model, doc_type: pa.DataType):
             texts = batch.column(1).to_pylist()
             for start, end in _parts(texts, BLOCK):
                 counts, digests, found, numbers, times = [], [], [], [], []
-                for a, b in _parts(texts[start:end], PART):
-                    of_texts, hashes, pairs, number, often = aligner.align([t or "" for t in texts[start + a : start + b]])
+                own = [t or "" for t in texts[start:end]]
+                for (a, b), ids in zip(_parts(own, PART), aligner.encode(own), strict=True):
+                    of_texts, hashes, pairs, number, often = aligner.align(own[a:b], ids)
                     counts.append(of_texts)
                     digests += hashes
                     found.append(pairs)
-                    numbers.append(number + a)
+                    numbers.append((number + a).astype(np.int32))
                     times.append(often.astype(np.int32))
+                offsets = pa.array(np.searchsorted(np.concatenate(numbers), np.arange(end - start + 1, dtype=np.int32)).astype(np.int32))
+                del ids, numbers
                 pairs, places, holders = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-                offsets = pa.array(np.searchsorted(np.concatenate(numbers), np.arange(end - start + 1)).astype(np.int32))
                 count = end - start
                 columns = [pa.array(np.concatenate(c)) for c in zip(*counts, strict=True)]
                 none = pa.nulls(count, pa.list_(pa.int64())), pa.nulls(count, pa.list_(pa.int32()))
@@ -296,6 +336,7 @@ def _align_blocks(byte_level, model, doc_type: pa.DataType):
                     [pa.array([last[f.name]], f.type) if f.name in last else pa.nulls(1, f.type) for f in schema], schema=schema
                 )
                 block += 1
+                del found, times, pairs, places, holders, columns, last  # the next block needs the memory
 
     return run
 
